@@ -35,7 +35,8 @@ def brand_os_modes(device: DataFrame) -> DataFrame:
     )
 
 
-def _with_modes(device: DataFrame, modes: DataFrame) -> DataFrame:
+def with_brand_modes(device: DataFrame, modes: DataFrame) -> DataFrame:
+    """Device rows with their brand's mode pair as ``_mode_brand``, ``_mode_os_name``, ``_mode_os_vendor``."""
     donor = size_checked(
         modes.select(
             F.col("brand_name").alias("_mode_brand"),
@@ -53,7 +54,7 @@ def clean_device_data(device: DataFrame, modes: DataFrame | None = None) -> Data
     Columns: msisdn, imei_tac, model_name, brand_name, os_name, os_vendor.
     """
     modes = brand_os_modes(device) if modes is None else modes
-    joined = _with_modes(device.select(*DEVICE_COLUMNS), modes)
+    joined = with_brand_modes(device.select(*DEVICE_COLUMNS), modes)
     return joined.select(
         "msisdn",
         "imei_tac",
@@ -70,18 +71,27 @@ def impute_os_guarded(device: DataFrame, modes: DataFrame | None = None) -> Data
     Columns: msisdn, imei_tac, model_name, brand_name, os_name, os_vendor.
     """
     modes = brand_os_modes(device) if modes is None else modes
-    joined = _with_modes(device.select(*DEVICE_COLUMNS), modes)
-    both_missing = F.col("os_name").isNull() & F.col("os_vendor").isNull()
+    joined = with_brand_modes(device.select(*DEVICE_COLUMNS), modes)
     return joined.select(
         "msisdn",
         "imei_tac",
         "model_name",
         "brand_name",
-        F.when(both_missing, F.col("_mode_os_name")).otherwise(F.col("os_name")).alias("os_name"),
-        F.coalesce("os_vendor", "_mode_os_vendor").alias("os_vendor"),
+        guarded_os_name().alias("os_name"),
+        guarded_os_vendor().alias("os_vendor"),
     )
 
 
+def guarded_os_name() -> Column:
+    """The brand mode's os_name when both OS fields are NULL, else the row's own (over ``with_brand_modes``)."""
+    both_missing = F.col("os_name").isNull() & F.col("os_vendor").isNull()
+    return F.when(both_missing, F.col("_mode_os_name")).otherwise(F.col("os_name"))
+
+
+def guarded_os_vendor() -> Column:
+    return F.coalesce(F.col("os_vendor"), F.col("_mode_os_vendor"))
+
+
 def group_mode(df: DataFrame, key: str, value: str, present: Column) -> DataFrame:
     """Most frequent ``value`` per ``key`` among rows where ``present`` holds; ties to the lowest value.
 

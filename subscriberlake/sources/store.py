@@ -25,9 +25,11 @@ def new_version_id() -> str:
 class TableStore:
     """Named, versioned tables in ``root`` (a shared folder)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
+        self.options = dict(options or {})
 
     @classmethod
     def in_work_dir(cls, spark: SparkSession, name: str = "tables") -> "TableStore":
@@ -43,13 +45,13 @@ class TableStore:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
         version = new_version_id()
         path = self.version_path(name, version)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.save(path)
         entry = self.spark.createDataFrame([(version,)], "version string")
         entry.coalesce(1).write.mode("append").json(self._log_path(name))
-        return self.read_version(name, version, df.columns)
+        return self.read_version(name, version, df.columns, df.schema)
 
     def current_version(self, name: str) -> str | None:
         try:
@@ -61,15 +63,18 @@ class TableStore:
             raise
         return row["v"] if row else None
 
-    def read_version(self, name: str, version: str, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.version_path(name, version))
+    def read_version(self, name: str, version: str, columns: list[str] | None = None, schema=None) -> DataFrame:
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if schema is not None and self.fmt != "parquet":
+            reader = reader.schema(schema)
+        df = reader.load(self.version_path(name, version))
         return df.select(*columns) if columns else df
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema=None) -> DataFrame:
         version = self.current_version(name)
         if version is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.read_version(name, version)
+        return self.read_version(name, version, schema=schema)
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
