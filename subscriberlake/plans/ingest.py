@@ -67,7 +67,9 @@ class IngestRun:
         rows = consolidated.where(F.col("week_number") == F.lit(week)).select(*STAGED_COLUMNS)
         if not rows.isEmpty():
             stamp = (run_time or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%dT%H%M%SZ")
-            rows.write.mode("errorifexists").partitionBy("week_number").option("header", True).csv(f"{self.archive}/{stamp}")
+            rows.write.mode("errorifexists").partitionBy("week_number").option("header", True).options(
+                **files.CSV_TEXT_OPTIONS
+            ).csv(f"{self.archive}/{stamp}")
         return rows
 
 
@@ -148,20 +150,25 @@ def publish_week(
 ) -> DataFrame:
     """Publish one week of recently landed revenue rows as JSON messages; return the messages read back.
 
-    ``as_of`` defaults to the newest upload's time and ``week`` to the ISO
-    week of ``as_of``'s date.  Messages go to ``outbox`` (a text folder; a
-    fresh one by default).  The number sent is returned by ``publish`` and
+    With ``as_of`` given, ``week`` defaults to the ISO week of ``as_of``'s
+    date.  With neither given, the job runs as of the newest upload and
+    publishes the latest week found in the files of that day.  Messages go to
+    ``outbox`` (a text folder; a fresh one by default).  The number sent is
     kept on the result as ``published_count``.
     """
     revenue = tables.weekly_revenue(spark, data_dir)
+    latest_week = as_of is None and week is None
     if as_of is None:
         as_of = latest_upload(revenue) or _dt.datetime.now(_dt.timezone.utc)
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
     as_of = _as_utc(as_of)
-    if week is None:
-        week = iso_week(as_of.astimezone(_dt.timezone.utc).date())
-    rows = publish_rows(files.recent_rows(revenue, as_of), week)
+    recent = files.recent_rows(revenue, as_of)
+    if latest_week:
+        week = recent.agg(F.max("week_number").alias("w")).first()["w"]
+    elif week is None:
+        week = iso_week(as_of.date())
+    rows = publish_rows(recent, week if week is not None else -1)
     outbox = outbox or IngestRun(spark).outbox
     wire = rows.select("msisdn", "week_number", "revenue_usd", format_utc_seconds(F.col("timestamp")).alias("timestamp"))
     sent = topic.publish(wire, path=outbox)

@@ -16,9 +16,27 @@ from pyspark.sql import types as T
 from ..functions.time import utc_literal
 
 
+# Keep text exactly: no trimming of blanks on write or read.  NULL is
+# written as an empty field and the empty string as a quoted "".
+CSV_TEXT_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+}
+# Reading: the parser hands an unquoted empty field over as the null marker
+# and a quoted one as the empty value, so a marker that never occurs in text
+# keeps the two apart.
+CSV_READ_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+}
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headed CSV.  With a schema, a file whose header names other columns is rejected."""
-    reader = spark.read.option("header", True)
+    reader = spark.read.option("header", True).options(**CSV_READ_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
@@ -69,6 +87,7 @@ def recent_files_scan(spark: SparkSession, landing: str, as_of: _dt.datetime | s
     before = (as_of + _dt.timedelta(seconds=1)).astimezone(_dt.timezone.utc)
     df = (
         spark.read.option("header", True)
+        .options(**CSV_READ_OPTIONS)
         .schema(schema)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
@@ -88,4 +107,4 @@ def recent_files_scan(spark: SparkSession, landing: str, as_of: _dt.datetime | s
 def csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write headed, quoted CSV in parallel; one part file only when asked."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).option("quoteAll", False).option("escapeQuotes", True).csv(path)
+    out.write.mode(mode).option("header", True).options(**CSV_TEXT_OPTIONS).csv(path)
