@@ -55,17 +55,50 @@ def device_profile(clean_device: DataFrame) -> DataFrame:
     return device.join(counts, "msisdn", "inner")
 
 
-def enriched_facts(revenue: DataFrame, clean_device: DataFrame, clean_crm: DataFrame) -> DataFrame:
+def enriched_facts(
+    revenue: DataFrame,
+    clean_device: DataFrame,
+    clean_crm: DataFrame,
+    device_attributes: bool = True,
+    crm_attributes: bool = True,
+) -> DataFrame:
     """Enriched revenue at (msisdn, week_number, handset) grain with row-count and revenue measures.
 
     ``device_count`` is the number of handset rows the subscriber's revenue
     was repeated over (1 when there is none).
+
+    A report that reads no handset attribute passes ``device_attributes=False``:
+    the handset rows are then replaced by their count per subscriber, and the
+    fact's row count and revenue are multiplied by it (one fact per
+    subscriber and week).  A report that reads no CRM attribute passes
+    ``crm_attributes=False`` and the CRM join is skipped; the clean CRM table
+    holds one row per subscriber, so the join never changes the row count.
+    Skipped attributes are NULL.
     """
     weeks = subscriber_weeks(revenue)
-    device = device_profile(clean_device)
-    crm = clean_crm.select("msisdn", *CRM_ATTRIBUTES)
-    joined = weeks.join(device, "msisdn", "left").join(crm, "msisdn", "left")
-    return joined.select(
+    if device_attributes:
+        facts = weeks.join(device_profile(clean_device), "msisdn", "left").withColumn(
+            "device_count", F.coalesce(F.col("device_count"), F.lit(1).cast("long"))
+        )
+    else:
+        counts = clean_device.groupBy("msisdn").agg(F.count(F.lit(1)).alias("device_count"))
+        k = F.coalesce(F.col("device_count"), F.lit(1).cast("long"))
+        facts = weeks.join(counts, "msisdn", "left").select(
+            "msisdn",
+            "week_number",
+            *[F.lit(None).cast("string").alias(c) for c in DEVICE_ATTRIBUTES],
+            (F.col("rows") * k).alias("rows"),
+            # DECIMAL(28,18) x DECIMAL(9,0) fits DECIMAL(38,18), so the product stays exact.
+            (F.col("revenue_sum").cast("decimal(28,18)") * k.cast("decimal(9,0)")).alias("revenue_sum"),
+            "revenue_max",
+            "revenue_min",
+            k.alias("device_count"),
+        )
+    if crm_attributes:
+        facts = facts.join(clean_crm.select("msisdn", *CRM_ATTRIBUTES), "msisdn", "left")
+    else:
+        facts = facts.select("*", *[F.lit(None).cast(t).alias(c) for c, t in CRM_TYPES.items()])
+    return facts.select(
         "msisdn",
         "week_number",
         *DEVICE_ATTRIBUTES,
@@ -74,10 +107,19 @@ def enriched_facts(revenue: DataFrame, clean_device: DataFrame, clean_crm: DataF
         "revenue_sum",
         "revenue_max",
         "revenue_min",
-        F.coalesce(F.col("device_count"), F.lit(1)).alias("device_count"),
+        "device_count",
     )
 
 
+CRM_TYPES = {
+    "gender": "string",
+    "year_of_birth": "int",
+    "system_status": "string",
+    "mobile_type": "string",
+    "value_segment": "string",
+}
+
+
 def facts_from_rows(enriched: DataFrame) -> DataFrame:
     """View a row-level enriched table as facts (one fact per row).
 

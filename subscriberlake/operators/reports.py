@@ -304,6 +304,44 @@ def _view_functions():
 
 VIEWS = _view_functions()
 
+# Which side of the enriched table each view reads: handset attributes,
+# CRM attributes, or both.
+DEVICE, CRM, BOTH = (True, False), (False, True), (True, True)
+NEEDS = {
+    "total_customers_overall": CRM,
+    "total_customers_week_wise": CRM,
+    "total_devices_overall": BOTH,
+    "total_devices_week_wise": BOTH,
+    "customers_by_brand_overall": DEVICE,
+    "customers_by_brand_week_wise": DEVICE,
+    "customers_by_mobile_type_overall": CRM,
+    "customers_by_mobile_type_week_wise": CRM,
+    "customers_by_os_overall": DEVICE,
+    "customers_by_os_week_wise": DEVICE,
+    "revenue_by_age_overall": CRM,
+    "revenue_by_age_week_wise": CRM,
+    "revenue_by_brand_overall": DEVICE,
+    "revenue_by_brand_week_wise": DEVICE,
+    "revenue_by_gender_overall": CRM,
+    "revenue_by_gender_week_wise": CRM,
+    "revenue_by_mobile_type_overall": CRM,
+    "revenue_by_mobile_type_week_wise": CRM,
+    "revenue_by_os_overall": DEVICE,
+    "revenue_by_os_week_wise": DEVICE,
+    "revenue_by_os_vendor_overall": DEVICE,
+    "revenue_by_os_vendor_week_wise": DEVICE,
+    "revenue_by_value_segment_overall": CRM,
+    "revenue_by_value_segment_week_wise": CRM,
+    "weekly_revenue_by_brand": DEVICE,
+    "weekly_revenue_by_os": DEVICE,
+    "brand_by_age_segment": BOTH,
+    "os_by_age_segment": BOTH,
+    "revenue_by_brand_week_even_split": DEVICE,
+    "brand_by_age_segment_distinct": BOTH,
+    "approx_customers_by_brand_week": DEVICE,
+    "approx_customers_week_wise": CRM,
+}
+
 # The 28 views defined over the enriched table by the reporting refresh.
 REPORT_VIEW_NAMES = list(VIEWS)[:28]
 
