@@ -1,5 +1,7 @@
 """Report and cleaning queries against their reference SQL in DuckDB, on the sf0.01 tables."""
 
+import os
+
 import pytest
 
 from subscriberlake.plans import reporting
@@ -27,6 +29,12 @@ def test_report_matches_reference_sql(spark, sf001, name):
     _compare(LAZY_QUERIES[name](spark, sf001), sf001, REPORTING_SQL[name], name)
 
 
+@pytest.mark.parametrize("name", sorted(LAZY_QUERIES))
+def test_report_matches_reference_sql_on_odd_rows(spark, name):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    _compare(LAZY_QUERIES[name](spark, odd), odd, REPORTING_SQL[name], name)
+
+
 @pytest.mark.parametrize("name", ["clean_crm_data", "clean_device_data", "crm_device_data", "reporting_refresh"])
 def test_written_tables_match_reference_sql(spark, sf001, name):
     _compare(getattr(reporting, name)(spark, sf001), sf001, REPORTING_SQL[name], name)
