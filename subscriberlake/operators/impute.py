@@ -122,11 +122,19 @@ def device_documents_cleaning(device: DataFrame, missing_text: str = "Null") ->
     in the second step all rows whose os_name is still missing form one
     group.  Values left missing keep their original form.
     """
-    rows = device.select(*DEVICE_COLUMNS)
-    step1 = fill_from_group_mode(rows, F.col("brand_name"), "os_name", missing_text)
-    os_key = F.when(is_missing(F.col("os_name"), missing_text), F.lit(None)).otherwise(F.col("os_name"))
-    return fill_from_group_mode(step1, os_key, "os_vendor", missing_text)
+    return impute_vendor_by_os(impute_os_by_brand(device.select(*DEVICE_COLUMNS), missing_text), missing_text)
 
 
 def clean_device_columns() -> list[str]:
     return list(CLEAN_DEVICE_COLUMNS)
+
+
+def impute_os_by_brand(device: DataFrame, missing_text: str = "Null") -> DataFrame:
+    """Fill a missing os_name (NULL or ``missing_text``) with its brand's most frequent OS; a NULL brand is a group."""
+    return fill_from_group_mode(device, F.col("brand_name"), "os_name", missing_text)
+
+
+def impute_vendor_by_os(device: DataFrame, missing_text: str = "Null") -> DataFrame:
+    """Fill a missing os_vendor with its OS's most frequent vendor; rows with a missing OS form one group."""
+    os_key = F.when(is_missing(F.col("os_name"), missing_text), F.lit(None)).otherwise(F.col("os_name"))
+    return fill_from_group_mode(device, os_key, "os_vendor", missing_text)

@@ -62,9 +62,25 @@ class IngestRun:
     def consolidate(self) -> DataFrame:
         return self.store.replace("consolidated_revenue", consolidation.consolidate(self.staged()))
 
-    def archive_week(self, consolidated: DataFrame, week: int, run_time: _dt.datetime | None = None) -> DataFrame:
-        """Rows of ``week``; written as headed CSV under ``archive/<run time>/week_number=<week>`` unless empty."""
-        rows = consolidated.where(F.col("week_number") == F.lit(week)).select(*STAGED_COLUMNS)
+    def archive_week(
+        self,
+        consolidated: DataFrame,
+        week: int | None,
+        run_time: _dt.datetime | None = None,
+        older_than_weeks: int | None = None,
+    ) -> DataFrame:
+        """Rows of ``week`` (or of every week at least ``older_than_weeks`` old at ``run_time``).
+
+        Written as headed CSV under ``archive/<run time>/week_number=<week>``;
+        nothing is written when no row qualifies, and nothing is deleted.
+        """
+        from ..operators.filters import filter_weeks_older_than
+
+        if older_than_weeks is not None:
+            when = (run_time or _dt.datetime.now(_dt.timezone.utc)).date()
+            rows = filter_weeks_older_than(consolidated, older_than_weeks, when).select(*STAGED_COLUMNS)
+        else:
+            rows = consolidated.where(F.col("week_number") == F.lit(week)).select(*STAGED_COLUMNS)
         if not rows.isEmpty():
             stamp = (run_time or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%dT%H%M%SZ")
             rows.write.mode("errorifexists").partitionBy("week_number").option("header", True).options(

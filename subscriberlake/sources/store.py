@@ -78,3 +78,24 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
+
+
+def table_append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None, as_table: bool = False) -> None:
+    """Append rows to a path (any file format), a catalog table (``as_table``), or a JDBC table (``fmt="jdbc"``)."""
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    if as_table:
+        writer.saveAsTable(target)
+    elif fmt == "jdbc":
+        writer.option("dbtable", target).save()
+    else:
+        writer.save(target)
+
+
+def table_scan(spark: SparkSession, target: str, fmt: str = "parquet", options: dict | None = None, as_table: bool = False) -> DataFrame:
+    """Read a path, a catalog table (``as_table``) or a JDBC table (``fmt="jdbc"``)."""
+    if as_table:
+        return spark.table(target)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt == "jdbc":
+        return reader.option("dbtable", target).load()
+    return reader.load(target)
