@@ -55,38 +55,56 @@ def device_profile(clean_device: DataFrame) -> DataFrame:
     return device.join(counts, "msisdn", "inner")
 
 
+# How handsets enter the facts (see ``enriched_facts``).
+HANDSET_MODES = ("rows", "rows_with_count", "count", "none")
+
+
+def _null_columns(types: dict[str, str]) -> list:
+    return [F.lit(None).cast(t).alias(c) for c, t in types.items()]
+
+
 def enriched_facts(
     revenue: DataFrame,
     clean_device: DataFrame,
-    clean_crm: DataFrame,
-    device_attributes: bool = True,
+    clean_crm: DataFrame | None,
+    handsets: str = "rows_with_count",
     crm_attributes: bool = True,
 ) -> DataFrame:
     """Enriched revenue at (msisdn, week_number, handset) grain with row-count and revenue measures.
 
-    ``device_count`` is the number of handset rows the subscriber's revenue
-    was repeated over (1 when there is none).
+    ``handsets`` says how much of the handset side a report needs:
 
-    A report that reads no handset attribute passes ``device_attributes=False``:
-    the handset rows are then replaced by their count per subscriber, and the
-    fact's row count and revenue are multiplied by it (one fact per
-    subscriber and week).  A report that reads no CRM attribute passes
-    ``crm_attributes=False`` and the CRM join is skipped; the clean CRM table
-    holds one row per subscriber, so the join never changes the row count.
-    Skipped attributes are NULL.
+    * ``"rows"``: one fact per handset row, with its attributes;
+    * ``"rows_with_count"``: as ``rows``, plus ``device_count``, the number
+      of handset rows of the subscriber (1 when there is none);
+    * ``"count"``: no handset attribute is read; one fact per subscriber and
+      week whose row count and revenue are multiplied by the number of
+      handset rows (revenue repeats once per handset in the enriched table);
+    * ``"none"``: handsets are not joined; only right for reports that count
+      distinct subscribers, which repetition does not change.
+
+    With ``crm_attributes=False`` the CRM join is skipped; the clean CRM
+    table holds one row per subscriber, so the join never changes the row
+    count.  Skipped columns are NULL.
     """
+    if handsets not in HANDSET_MODES:
+        raise ValueError(f"handsets must be one of {HANDSET_MODES}")
     weeks = subscriber_weeks(revenue)
-    if device_attributes:
+    no_device_columns = _null_columns({c: "string" for c in DEVICE_ATTRIBUTES})
+    if handsets == "rows":
+        device = clean_device.select("msisdn", *DEVICE_ATTRIBUTES)
+        facts = weeks.join(device, "msisdn", "left").withColumn("device_count", F.lit(None).cast("long"))
+    elif handsets == "rows_with_count":
         facts = weeks.join(device_profile(clean_device), "msisdn", "left").withColumn(
             "device_count", F.coalesce(F.col("device_count"), F.lit(1).cast("long"))
         )
-    else:
+    elif handsets == "count":
         counts = clean_device.groupBy("msisdn").agg(F.count(F.lit(1)).alias("device_count"))
         k = F.coalesce(F.col("device_count"), F.lit(1).cast("long"))
         facts = weeks.join(counts, "msisdn", "left").select(
             "msisdn",
             "week_number",
-            *[F.lit(None).cast("string").alias(c) for c in DEVICE_ATTRIBUTES],
+            *no_device_columns,
             (F.col("rows") * k).alias("rows"),
             # DECIMAL(28,18) x DECIMAL(9,0) fits DECIMAL(38,18), so the product stays exact.
             (F.col("revenue_sum").cast("decimal(28,18)") * k.cast("decimal(9,0)")).alias("revenue_sum"),
@@ -94,10 +112,12 @@ def enriched_facts(
             "revenue_min",
             k.alias("device_count"),
         )
+    else:
+        facts = weeks.select("*", *no_device_columns, F.lit(None).cast("long").alias("device_count"))
     if crm_attributes:
         facts = facts.join(clean_crm.select("msisdn", *CRM_ATTRIBUTES), "msisdn", "left")
     else:
-        facts = facts.select("*", *[F.lit(None).cast(t).alias(c) for c, t in CRM_TYPES.items()])
+        facts = facts.select("*", *_null_columns(CRM_TYPES))
     return facts.select(
         "msisdn",
         "week_number",

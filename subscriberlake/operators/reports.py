@@ -160,8 +160,9 @@ def band_subscribers(facts: DataFrame, dimension: str, measure: str, as_of: _dt.
 
 # --- approximate distinct counts ---------------------------------------------------
 
-# Relative standard deviation of the HyperLogLog++ estimate (about 1 %).
-APPROX_RSD = 0.01
+# Size of the HyperLogLog sketches: 2^14 slots, a relative standard error
+# of about 0.8 %; small groups stay in the sketch's compact list form.
+SKETCH_LG_K = 14
 # Groups whose estimate is at most this many subscribers are counted exactly;
 # the margin over 1,000 covers the estimate's error at that size.
 EXACT_UP_TO = 1_200
@@ -176,7 +177,8 @@ def approx_distinct(facts: DataFrame, keys: list[str], value: Column, measure: s
     fewer, so the exact work is bounded per group.
     """
     tagged = facts.select(*keys, value.alias("_v"))
-    estimate = tagged.groupBy(*keys).agg(F.approx_count_distinct("_v", APPROX_RSD).alias("_approx"))
+    sketch = F.hll_sketch_agg(F.col("_v"), SKETCH_LG_K)
+    estimate = tagged.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias("_approx"))
     small = estimate.where(F.col("_approx") <= exact_up_to).select(*keys)
     cond = None
     for k in keys:
@@ -304,18 +306,19 @@ def _view_functions():
 
 VIEWS = _view_functions()
 
-# Which side of the enriched table each view reads: handset attributes,
-# CRM attributes, or both.
-DEVICE, CRM, BOTH = (True, False), (False, True), (True, True)
+# What each view reads of the enriched table: how handsets enter the facts
+# (see ``enrich.enriched_facts``) and whether CRM attributes are read.
+DEVICE, CRM, BOTH = ("rows", False), ("count", True), ("rows", True)
+DISTINCT_CRM = ("none", True)
 NEEDS = {
-    "total_customers_overall": CRM,
-    "total_customers_week_wise": CRM,
+    "total_customers_overall": DISTINCT_CRM,
+    "total_customers_week_wise": DISTINCT_CRM,
     "total_devices_overall": BOTH,
     "total_devices_week_wise": BOTH,
     "customers_by_brand_overall": DEVICE,
     "customers_by_brand_week_wise": DEVICE,
-    "customers_by_mobile_type_overall": CRM,
-    "customers_by_mobile_type_week_wise": CRM,
+    "customers_by_mobile_type_overall": DISTINCT_CRM,
+    "customers_by_mobile_type_week_wise": DISTINCT_CRM,
     "customers_by_os_overall": DEVICE,
     "customers_by_os_week_wise": DEVICE,
     "revenue_by_age_overall": CRM,
@@ -336,10 +339,10 @@ NEEDS = {
     "weekly_revenue_by_os": DEVICE,
     "brand_by_age_segment": BOTH,
     "os_by_age_segment": BOTH,
-    "revenue_by_brand_week_even_split": DEVICE,
+    "revenue_by_brand_week_even_split": ("rows_with_count", False),
     "brand_by_age_segment_distinct": BOTH,
     "approx_customers_by_brand_week": DEVICE,
-    "approx_customers_week_wise": CRM,
+    "approx_customers_week_wise": DISTINCT_CRM,
 }
 
 # The 28 views defined over the enriched table by the reporting refresh.
