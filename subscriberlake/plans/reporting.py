@@ -1,9 +1,10 @@
 """Reporting: raw CRM, device and revenue -> cleaned tables -> enriched revenue -> report views.
 
 ``reporting_refresh`` is the weekly job.  It writes the cleaned CRM and
-device tables, their join, and the enriched revenue table (partitioned by
-week) as new table versions, registers the report views over the enriched
-table, runs the declared data tests and returns the enriched table.
+device tables, their join, the enriched revenue table and its summary at
+(subscriber, week, handset) grain (both partitioned by week) as new table
+versions, registers the report views over the summary, builds the declared
+data tests and returns the enriched table.
 
 The named report queries below compute one view straight from the raw
 tables, using pre-aggregated revenue facts (see ``operators.enrich``).
@@ -37,9 +38,12 @@ def refresh(
     clean_device = store.replace("clean_device_data", impute.clean_device_data(device))
     crm_device = store.replace("crm_device_data", enrich.crm_device_data(clean_crm, clean_device))
     enriched = store.replace("enriched_data", enrich.enriched_rows(revenue, clean_device, clean_crm), ["week_number"])
+    # The views read an exact summary of the enriched table: one row per
+    # (subscriber, week, handset) with row counts and exact revenue sums.
+    facts = store.replace("enriched_facts", enrich.enriched_facts(revenue, clean_device, clean_crm), ["week_number"])
     if register_views:
         enriched.createOrReplaceTempView("enriched_data")
-        facts = enrich.facts_from_rows(enriched)
+        facts.createOrReplaceTempView("enriched_facts")
         for name in reports.REPORT_VIEW_NAMES:
             reports.report_view(name, facts, as_of).createOrReplaceTempView(name)
     tests = checks.data_quality_tests(clean_crm, clean_device, revenue)
@@ -48,6 +52,7 @@ def refresh(
         "clean_device_data": clean_device,
         "crm_device_data": crm_device,
         "enriched_data": enriched,
+        "enriched_facts": facts,
         "data_tests": tests,
     }
 

@@ -45,6 +45,11 @@ class TableStore:
         """Write ``df`` as the new current version of ``name`` and return it read back."""
         version = new_version_id()
         path = self.version_path(name, version)
+        if partition_by:
+            # Group rows by the partition columns so each task writes few,
+            # well-sized files; adaptive execution splits a large partition
+            # value over several tasks instead of sending it to one.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists").format(self.fmt).options(**self.options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
