@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
@@ -25,17 +25,35 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def ordered_position(df: DataFrame, order: Column, name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in ``order`` (ties broken arbitrarily), without a single-task window.
+
+    Rows are range-partitioned and sorted by ``order``; each row's position
+    is its rank inside its range plus the number of rows in all earlier
+    ranges.  Only one count per range passes between stages, so the work is
+    spread however many rows there are.
+    """
+    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(order)))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range: the offsets table is bounded by the partition count.
+    offsets = sizes.select(
+        "_range", (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset")
+    )
+    joined = local.join(F.broadcast(offsets), "_range")
+    return joined.withColumn(name, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Frequency of each value of ``column`` (NULL included), numbered by the value's own order, NULL first.
 
     Columns: column_name, sno, value (as text), count.
     """
     counts = df.groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("count"))
-    # The row number runs over the (small) aggregate, not over the input rows.
-    sno = F.row_number().over(Window.orderBy(F.col("_v").asc_nulls_first()))
-    return counts.select(
+    numbered = ordered_position(counts, F.col("_v").asc_nulls_first(), "sno")
+    return numbered.select(
         F.lit(column).alias("column_name"),
-        sno.cast("int").alias("sno"),
+        F.col("sno").cast("int").alias("sno"),
         F.col("_v").cast("string").alias("value"),
         "count",
     )

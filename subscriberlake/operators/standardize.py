@@ -6,7 +6,7 @@ mapping is joined back to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ..functions.gender import FuzzyVocabulary, fuzzy_label_udf, prefix_label
 from .lookup import size_checked
@@ -47,10 +47,10 @@ def fuzzy_threshold_report(crm: DataFrame, vocabulary: FuzzyVocabulary) -> DataF
     """
     counts = crm.groupBy(F.col("gender").alias("raw_gender")).agg(F.count(F.lit(1)).alias("row_count"))
     labelled = counts.withColumn("cleaned_gender", label_distinct(F.col("raw_gender"), vocabulary))
-    per_label = Window.partitionBy("cleaned_gender")
-    return labelled.select(
-        "raw_gender", "cleaned_gender", "row_count", F.sum("row_count").over(per_label).alias("label_rows")
-    )
+    totals = labelled.groupBy(F.col("cleaned_gender").alias("_label")).agg(F.sum("row_count").alias("label_rows"))
+    # One row per label of the vocabulary plus NULL: a fixed, tiny size.
+    joined = labelled.join(F.broadcast(totals), labelled["cleaned_gender"].eqNullSafe(totals["_label"]), "left")
+    return joined.select("raw_gender", "cleaned_gender", "row_count", "label_rows")
 
 
 def standardize_synonyms(crm: DataFrame, vocabulary: FuzzyVocabulary) -> DataFrame:

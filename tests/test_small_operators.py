@@ -39,3 +39,25 @@ def test_table_append_and_scan(spark, scratch):
     store.table_append(spark.range(3), f"{scratch}/t")
     store.table_append(spark.range(2), f"{scratch}/t")
     assert store.table_scan(spark, f"{scratch}/t").count() == 5
+
+
+def test_ordered_position_is_dense_and_ordered(spark):
+    from pyspark.sql import functions as F
+
+    from subscriberlake.operators.profile import ordered_position
+
+    df = spark.range(0, 1000, numPartitions=7).select(((F.col("id") * 7919) % 1000).alias("v"))
+    df = df.unionByName(spark.createDataFrame([(None,)], "v long"))
+    rows = ordered_position(df, F.col("v").asc_nulls_first(), "p").collect()
+    got = sorted((r["p"], r["v"]) for r in rows)
+    assert [p for p, _ in got] == list(range(1, 1002))
+    assert got[0][1] is None and [v for _, v in got[1:]] == list(range(1000))
+
+
+def test_fuzzy_report_label_rows(spark):
+    from subscriberlake.functions import gender
+    from subscriberlake.operators.standardize import fuzzy_threshold_report
+
+    df = spark.createDataFrame([("Male",), ("MALE",), ("MALE",), ("F",), ("xyz",), (None,)], "gender string")
+    got = {r["raw_gender"]: (r["cleaned_gender"], r["row_count"], r["label_rows"]) for r in fuzzy_threshold_report(df, gender.LIFECYCLE).collect()}
+    assert got == {"Male": ("Male", 1, 3), "MALE": ("Male", 2, 3), "F": ("Female", 1, 1), "xyz": (None, 1, 2), None: (None, 1, 2)}
