@@ -42,14 +42,35 @@ class IngestRun:
         self.archive = f"{self.root}/archive"
         self.outbox = f"{self.root}/outbox"
 
+    def _bucketed_name(self, name: str) -> str:
+        run_id = self.root.rsplit("/", 1)[-1]
+        return "stream_" + "".join(ch if ch.isalnum() else "_" for ch in f"{run_id}_{name}").lower()
+
+    def _bucketed(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` bucketed by msisdn so every micro-batch join shuffles only the batch side."""
+        table = self._bucketed_name(name)
+        if not self.spark.catalog.tableExists(table):
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            (
+                df.write.mode("errorifexists")
+                .format("parquet")
+                .option("path", f"{self.root}/static/{name}")
+                .bucketBy(buckets, "msisdn")
+                .sortBy("msisdn")
+                .saveAsTable(table)
+            )
+        return self.spark.table(table)
+
     def static_tables(self, crm: DataFrame, device: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Clean the CRM (lifecycle rules) and devices (guarded imputation) once and store them for the stream."""
+        """Clean the CRM (lifecycle rules) and devices (guarded imputation) once and store them for the stream.
+
+        Both are stored bucketed by msisdn with the same bucket count, so the
+        stream-static joins of every micro-batch read them without a shuffle.
+        """
         from ..operators import impute, survivorship
 
-        if self.store.exists("stream_crm") and self.store.exists("stream_device"):
-            return self.store.read("stream_crm"), self.store.read("stream_device")
-        clean_crm = self.store.replace("stream_crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE))
-        clean_device = self.store.replace("stream_device", impute.impute_os_guarded(device))
+        clean_crm = self._bucketed("crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE))
+        clean_device = self._bucketed("device", impute.impute_os_guarded(device))
         return clean_crm, clean_device
 
     def stream(self, messages: DataFrame, crm: DataFrame, device: DataFrame) -> None:
