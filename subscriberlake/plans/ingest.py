@@ -221,3 +221,21 @@ def read_published(spark: SparkSession, outbox: str) -> DataFrame:
     return parsed.select(
         "m.msisdn", "m.week_number", "m.revenue_usd", parse_utc_seconds(F.col("m.timestamp")).alias("timestamp")
     )
+
+
+# The ISO year the landed weeks belong to.
+DATASET_YEAR = 2024
+
+
+def late_revenue_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, landed revenue rows that arrived more than two days after the week ended."""
+    from ..operators import arrivals
+
+    return arrivals.late_arrivals(tables.weekly_revenue(spark, data_dir), DATASET_YEAR)
+
+
+def resent_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, revenue rows landed again in a later file (same subscriber, week and amount)."""
+    from ..operators import arrivals
+
+    return arrivals.resent_rows(tables.weekly_revenue(spark, data_dir))

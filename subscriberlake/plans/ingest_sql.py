@@ -17,3 +17,30 @@ WHERE week_number = (SELECT max(week_number) FROM recent)"""
 )
 
 INGEST_SQL = {"recent_files_scan": RECENT_FILES_SCAN_SQL, "publish_week": PUBLISH_WEEK_SQL}
+
+LATE_REVENUE_ARRIVALS_SQL = """WITH r AS (
+  SELECT week_number, revenue_usd,
+    (epoch_us(file_modified_at) - epoch_us(CAST(DATE '2024-01-01' + INTERVAL (week_number * 7) DAY AS TIMESTAMP))) / 86400000000.0 AS delay
+  FROM weekly_revenue WHERE week_number IS NOT NULL
+)
+SELECT week_number, count(*) AS total_rows, count(*) FILTER (WHERE delay > 2) AS late_rows,
+  CAST(round(sum(CAST(CAST(revenue_usd AS VARCHAR) AS DECIMAL(38,18))) FILTER (WHERE delay > 2), 4) AS DOUBLE) AS late_revenue,
+  round(max(delay), 2) AS max_delay_days
+FROM r GROUP BY week_number"""
+
+RESENT_REVENUE_ROWS_SQL = """WITH per_file AS (
+  SELECT msisdn, week_number, revenue_usd, source_file, count(*) AS n, min(file_modified_at) AS landed
+  FROM weekly_revenue WHERE msisdn IS NOT NULL AND week_number IS NOT NULL AND revenue_usd IS NOT NULL
+  GROUP BY ALL
+),
+per_row AS (
+  SELECT msisdn, week_number, revenue_usd, count(*) AS files, sum(n) AS copies,
+    arg_min(n, (landed, source_file)) AS first_copies
+  FROM per_file GROUP BY msisdn, week_number, revenue_usd
+)
+SELECT week_number, sum(copies - first_copies) AS resent_rows,
+  CAST(round(sum(CAST(CAST(revenue_usd AS VARCHAR) AS DECIMAL(28,18)) * (copies - first_copies)), 4) AS DOUBLE) AS resent_revenue
+FROM per_row WHERE files > 1 GROUP BY week_number"""
+
+INGEST_SQL["late_revenue_arrivals"] = LATE_REVENUE_ARRIVALS_SQL
+INGEST_SQL["resent_revenue_rows"] = RESENT_REVENUE_ROWS_SQL
