@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions.rows import is_missing
-from ..schemas import CLEAN_DEVICE_COLUMNS, DEVICE_COLUMNS
+from ..schemas import DEVICE_COLUMNS
 from .lookup import size_checked
 
 
@@ -125,9 +125,6 @@ def device_documents_cleaning(device: DataFrame, missing_text: str = "Null") ->
     return impute_vendor_by_os(impute_os_by_brand(device.select(*DEVICE_COLUMNS), missing_text), missing_text)
 
 
-def clean_device_columns() -> list[str]:
-    return list(CLEAN_DEVICE_COLUMNS)
-
 
 def impute_os_by_brand(device: DataFrame, missing_text: str = "Null") -> DataFrame:
     """Fill a missing os_name (NULL or ``missing_text``) with its brand's most frequent OS; a NULL brand is a group."""
