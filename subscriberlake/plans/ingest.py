@@ -239,3 +239,24 @@ def resent_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import arrivals
 
     return arrivals.resent_rows(tables.weekly_revenue(spark, data_dir))
+
+
+def uploads_to_consolidated(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: _dt.datetime | str | None = None,
+    week: int | None = None,
+) -> DataFrame:
+    """The weekly flow end to end: publish a week of recent uploads, stream it into staging, consolidate.
+
+    Recently landed revenue rows of one week (see ``publish_week``) are sent
+    as JSON messages to the run's outbox; the revenue stream reads the outbox
+    from the start, enriches each event with the lifecycle-cleaned CRM and
+    guarded-imputed handsets and stages it; the consolidated table is then
+    rebuilt from staging and returned.
+    """
+    run = IngestRun(spark)
+    publish_week(spark, data_dir, as_of, week, outbox=run.outbox)
+    messages = staging.message_stream(spark, run.outbox, fmt="text")
+    run.stream(messages, tables.crm_records(spark, data_dir), tables.device_records(spark, data_dir))
+    return run.consolidate()

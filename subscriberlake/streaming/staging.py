@@ -27,9 +27,13 @@ def message_stream(spark: SparkSession, folder: str, file_pattern: str | None =
 
     Reads message files from ``folder`` (optionally only names matching
     ``file_pattern``).  With ``fmt="kafka"`` and broker options, the same
-    columns come from the broker instead.
+    columns come from the broker instead; with ``fmt="text"`` the folder is
+    a text outbox and only ``value`` is read.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
+    if fmt == "text":
+        # A text outbox holds one message value per line (see ``sources.topic``).
+        return reader.load(folder).select(F.col("value"))
     if fmt == "kafka":
         return reader.option("startingOffsets", "earliest").load().select(
             F.col("partition").alias("topic_partition"),

@@ -145,3 +145,21 @@ def test_archive_writes_one_week_and_nothing_when_empty(spark, scratch):
     assert back.count() == 1 and back.first()["week_number"] == 23
     assert run.archive_week(rows, 24).count() == 0
     assert not os.path.exists(run.archive) or os.listdir(run.archive) == ["20241231T000000Z"]
+
+
+def test_uploads_flow_end_to_end(spark, sf001):
+    from subscriberlake.plans import ingest
+
+    as_of = "2024-06-11T13:00:00Z"
+    streamed = ingest.uploads_to_consolidated(spark, sf001, as_of=as_of, week=23)
+    published = ingest.publish_rows(ingest.recent_files_scan(spark, sf001, as_of=as_of), 23)
+    events = decode.decode_events(
+        published.select(F.to_json(F.struct(
+            "msisdn", "week_number", "revenue_usd", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("timestamp")
+        )).alias("value")),
+        keep=(),
+    )
+    clean_crm, clean_device = _static(spark, sf001)
+    batch = consolidate.consolidate(staging.enrich_events(events, clean_crm, clean_device))
+    assert published.count() > 0
+    assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], "uploads flow")
