@@ -38,14 +38,23 @@ def enriched_rows(revenue: DataFrame, clean_device: DataFrame, clean_crm: DataFr
     return rev.join(device, "msisdn", "left").join(crm, "msisdn", "left").select(*ENRICHED_COLUMNS)
 
 
-def subscriber_weeks(revenue: DataFrame) -> DataFrame:
-    """Revenue pre-aggregated per (msisdn, week_number); NULL keys and weeks are groups of their own."""
-    return revenue.groupBy("msisdn", "week_number").agg(
+def subscriber_weeks(revenue: DataFrame, weekly: bool = True) -> DataFrame:
+    """Revenue pre-aggregated per (msisdn, week_number); NULL keys and weeks are groups of their own.
+
+    With ``weekly=False`` revenue is aggregated per msisdn only and
+    ``week_number`` is NULL: the aggregate's shuffle is then keyed on msisdn
+    alone, which the following joins reuse instead of shuffling again.
+    """
+    keys = ["msisdn", "week_number"] if weekly else ["msisdn"]
+    agg = revenue.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         exact_sum(F.col("revenue_usd")).alias("revenue_sum"),
         F.max("revenue_usd").alias("revenue_max"),
         F.min("revenue_usd").alias("revenue_min"),
     )
+    if weekly:
+        return agg
+    return agg.select("msisdn", F.lit(None).cast("int").alias("week_number"), "rows", "revenue_sum", "revenue_max", "revenue_min")
 
 
 def device_profile(clean_device: DataFrame) -> DataFrame:
@@ -69,9 +78,13 @@ def enriched_facts(
     clean_crm: DataFrame | None,
     handsets: str = "rows_with_count",
     crm_attributes: bool = True,
+    weekly: bool = True,
 ) -> DataFrame:
     """Enriched revenue at (msisdn, week_number, handset) grain with row-count and revenue measures.
 
+    Reports that never group by week pass ``weekly=False``: facts are then at
+    (msisdn, handset) grain with a NULL week (see ``subscriber_weeks``).
+
     ``handsets`` says how much of the handset side a report needs:
 
     * ``"rows"``: one fact per handset row, with its attributes;
@@ -89,7 +102,7 @@ def enriched_facts(
     """
     if handsets not in HANDSET_MODES:
         raise ValueError(f"handsets must be one of {HANDSET_MODES}")
-    weeks = subscriber_weeks(revenue)
+    weeks = subscriber_weeks(revenue, weekly)
     no_device_columns = _null_columns({c: "string" for c in DEVICE_ATTRIBUTES})
     if handsets == "rows":
         device = clean_device.select("msisdn", *DEVICE_ATTRIBUTES)

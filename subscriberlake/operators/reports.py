@@ -310,6 +310,25 @@ VIEWS = _view_functions()
 # (see ``enrich.enriched_facts``) and whether CRM attributes are read.
 DEVICE, CRM, BOTH = ("rows", False), ("count", True), ("rows", True)
 DISTINCT_CRM = ("none", True)
+# Views that never group by week: their facts can be aggregated per subscriber.
+OVERALL_VIEWS = {
+    "total_customers_overall",
+    "total_devices_overall",
+    "customers_by_brand_overall",
+    "customers_by_mobile_type_overall",
+    "customers_by_os_overall",
+    "revenue_by_age_overall",
+    "revenue_by_brand_overall",
+    "revenue_by_gender_overall",
+    "revenue_by_mobile_type_overall",
+    "revenue_by_os_overall",
+    "revenue_by_os_vendor_overall",
+    "revenue_by_value_segment_overall",
+    "brand_by_age_segment",
+    "os_by_age_segment",
+    "brand_by_age_segment_distinct",
+}
+
 NEEDS = {
     "total_customers_overall": DISTINCT_CRM,
     "total_customers_week_wise": DISTINCT_CRM,

@@ -31,9 +31,11 @@ def guarded_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.impute_os_guarded(tables.device_records(spark, data_dir))
 
 
-def enriched_facts(spark: SparkSession, data_dir: str, handsets: str = "rows_with_count", crm_attributes: bool = True) -> DataFrame:
+def enriched_facts(
+    spark: SparkSession, data_dir: str, handsets: str = "rows_with_count", crm_attributes: bool = True, weekly: bool = True
+) -> DataFrame:
     """Enriched revenue facts from the raw tables of ``data_dir`` (see ``enrich.enriched_facts``)."""
     crm = clean_crm(spark, data_dir) if crm_attributes else None
     # Imputation keeps one row per handset row, so counting handsets needs only the raw table.
     device = clean_device(spark, data_dir) if handsets.startswith("rows") else tables.device_records(spark, data_dir)
-    return enrich.enriched_facts(tables.weekly_revenue(spark, data_dir), device, crm, handsets, crm_attributes)
+    return enrich.enriched_facts(tables.weekly_revenue(spark, data_dir), device, crm, handsets, crm_attributes, weekly)

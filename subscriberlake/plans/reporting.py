@@ -74,7 +74,8 @@ def reporting_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def report(spark: SparkSession, data_dir: str, name: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """One report view computed from the raw tables of ``data_dir``."""
     handsets, crm_attributes = reports.NEEDS[name]
-    facts = inputs.enriched_facts(spark, data_dir, handsets, crm_attributes)
+    weekly = name not in reports.OVERALL_VIEWS
+    facts = inputs.enriched_facts(spark, data_dir, handsets, crm_attributes, weekly)
     return reports.report_view(name, facts, inputs.DATASET_AS_OF if as_of is None else as_of)
 
 
