@@ -371,3 +371,39 @@ REPORT_VIEW_NAMES = list(VIEWS)[:28]
 def report_view(name: str, facts: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
     """Build the named report view from facts."""
     return VIEWS[name](facts, as_of)
+
+# What each view reports, in one line.
+DESCRIPTIONS = {
+    "total_customers_overall": "Subscribers with revenue, and how many of them are ACTIVE.",
+    "total_customers_week_wise": "Per week: subscribers with revenue and the ACTIVE ones (NULL when none).",
+    "total_devices_overall": "Distinct subscriber-handset pairs behind revenue, in total and for ACTIVE subscribers.",
+    "total_devices_week_wise": "Per week: distinct subscriber-handset pairs behind revenue, in total and ACTIVE (NULL when none).",
+    "customers_by_brand_overall": "Subscribers with revenue per handset brand, most first.",
+    "customers_by_brand_week_wise": "Subscribers with revenue per week and handset brand.",
+    "customers_by_mobile_type_overall": "Subscribers with revenue per plan type, most first.",
+    "customers_by_mobile_type_week_wise": "Subscribers with revenue per week and plan type.",
+    "customers_by_os_overall": "Subscribers with revenue per operating system.",
+    "customers_by_os_week_wise": "Subscribers with revenue per week and operating system.",
+    "revenue_by_age_overall": "Revenue per subscriber age (as of the reporting date).",
+    "revenue_by_age_week_wise": "Revenue per subscriber age and week.",
+    "revenue_by_brand_overall": "Revenue per handset brand, largest first (repeated once per handset).",
+    "revenue_by_brand_week_wise": "Revenue per week and handset brand.",
+    "revenue_by_gender_overall": "Revenue of Male and Female subscribers.",
+    "revenue_by_gender_week_wise": "Revenue of Male and Female subscribers per week.",
+    "revenue_by_mobile_type_overall": "Revenue per plan type.",
+    "revenue_by_mobile_type_week_wise": "Revenue per week and plan type.",
+    "revenue_by_os_overall": "Revenue per operating system, largest first.",
+    "revenue_by_os_week_wise": "Revenue per week and operating system.",
+    "revenue_by_os_vendor_overall": "Revenue per OS vendor, largest first.",
+    "revenue_by_os_vendor_week_wise": "Revenue per week and OS vendor.",
+    "revenue_by_value_segment_overall": "Revenue per value segment.",
+    "revenue_by_value_segment_week_wise": "Revenue per week and value segment.",
+    "weekly_revenue_by_brand": "Highest and lowest single revenue row per week and brand (unknown brand kept).",
+    "weekly_revenue_by_os": "Highest and lowest single revenue row per week and OS (unknown OS kept).",
+    "brand_by_age_segment": "Row-pair counts of brand per ten-year age band, as the report defines them.",
+    "os_by_age_segment": "Row-pair counts of OS per ten-year age band, as the report defines them.",
+    "revenue_by_brand_week_even_split": "Revenue per week and brand with each revenue row split evenly over the subscriber's handsets.",
+    "brand_by_age_segment_distinct": "Distinct subscribers per age band and brand.",
+    "approx_customers_by_brand_week": "Approximate subscribers with revenue per week and brand (exact for small groups).",
+    "approx_customers_week_wise": "Approximate subscribers with revenue, and ACTIVE ones, per week (exact for small weeks).",
+}

@@ -38,18 +38,22 @@ def _nf1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_models_2nf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model names each subscriber has (2NF; declared key msisdn, model_name)."""
     return normalize.device_models_2nf(_nf1(spark, data_dir))
 
 
 def device_info_2nf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device facts per subscriber and handset type without model names (2NF; declared key msisdn, imei_tac)."""
     return normalize.device_info_2nf(_nf1(spark, data_dir))
 
 
 def device_info_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriber, handset type, brand and vendor with the OS moved out (3NF; declared key msisdn, imei_tac)."""
     return normalize.device_info_3nf(normalize.device_info_2nf(_nf1(spark, data_dir)))
 
 
 def imei_os_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup from handset type to operating system (3NF; declared key imei_tac)."""
     return normalize.imei_os_3nf(normalize.device_info_2nf(_nf1(spark, data_dir)))
 
 

@@ -84,7 +84,7 @@ def _report_query(name: str):
         return report(spark, data_dir, name)
 
     query.__name__ = name
-    query.__doc__ = f"The {name} report over the raw tables of ``data_dir``."
+    query.__doc__ = f"{reports.DESCRIPTIONS[name]} Computed from the raw tables of ``data_dir``."
     return query
 
 
@@ -135,6 +135,7 @@ def clean_device_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_os_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's most frequent complete (OS name, OS vendor) pair: the donor table of OS imputation."""
     from ..operators import impute
 
     return impute.brand_os_modes(tables.device_records(spark, data_dir))
