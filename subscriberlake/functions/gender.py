@@ -17,14 +17,23 @@ Fuzzy rules are evaluated only on the distinct raw values (see
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
 from pyspark.sql.functions import pandas_udf
 
+from . import similarity
 from .similarity import best_match
 
+# The scorer runs in Python workers, which need not have this package
+# installed: the UDF carries the code of this module and of the similarity
+# module instead of a reference to them.
+cloudpickle.register_pickle_by_value(similarity)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def prefix_label(col: Column) -> Column:
     lowered = F.lower(col)

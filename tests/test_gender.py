@@ -57,3 +57,23 @@ def test_fuzzy_udf_matches_python(spark):
     df = spark.createDataFrame([(v,) for v in values], "g string")
     got = [r[0] for r in df.select(gender.fuzzy_label_udf(gender.LIFECYCLE)(F.col("g"))).collect()]
     assert got == [gender.LIFECYCLE.label(v) for v in values]
+
+
+def test_scorer_runs_where_the_package_is_not_installed(spark, tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    payload = cloudpickle.dumps(gender.fuzzy_label_udf(gender.SYNONYMS).func)
+    (tmp_path / "udf.bin").write_bytes(payload)
+    code = (
+        "import pickle, sys, pandas as pd\n"
+        "assert not any('subscriberlake' in p for p in sys.modules)\n"
+        "f = pickle.loads(open('udf.bin', 'rb').read())\n"
+        "print(list(f(pd.Series(['Male', ' f ', None, 'xyz']))))\n"
+    )
+    env = {"PATH": "/usr/bin:/bin", "PYTHONPATH": ""}
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
+    assert out.returncode == 0, out.stderr
+    assert out.stdout.strip() == "['male', 'female', 'other', 'other']"
