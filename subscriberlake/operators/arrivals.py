@@ -18,7 +18,8 @@ def week_end(week: F.Column, year: int) -> F.Column:
     # ISO week 1 starts on the Monday of the week that holds January 4th.
     jan4 = F.make_date(F.lit(year), F.lit(1), F.lit(4))
     week1_monday = F.date_sub(jan4, (F.dayofweek(jan4) + 5) % 7)
-    return F.to_timestamp(F.date_add(week1_monday, week * 7))
+    # Midnight UTC of that day, whatever the session time zone.
+    return F.timestamp_seconds(F.unix_date(F.date_add(week1_monday, week * 7)).cast("long") * 86_400)
 
 
 def late_arrivals(revenue: DataFrame, year: int, grace_days: int = 2) -> DataFrame:
