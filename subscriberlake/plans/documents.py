@@ -42,12 +42,16 @@ def device_documents_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 CRM_DOC_SCHEMA = T.StructType(list(schemas.CRM.fields) + [T.StructField("null_count", T.IntegerType())])
 
 
+def dedup_job(store: documents.Collections, crm: DataFrame) -> dict[str, DataFrame]:
+    """Load CRM rows into the ``crm`` collection, keep the most complete documents, replace it, audit it."""
+    loaded = store.replace_documents("crm", crm)
+    kept = store.replace_documents("crm", survivorship.keep_most_complete(loaded))
+    return {"kept": kept, "audit": checks.check_survivors(kept)}
+
+
 def crm_documents_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CRM rows as documents, keep each subscriber's most complete ones, replace the collection."""
-    store = _collections(spark)
-    loaded = store.replace_documents("crm", tables.crm_records(spark, data_dir))
-    kept = survivorship.keep_most_complete(loaded)
-    return store.replace_documents("crm", kept)
+    return dedup_job(_collections(spark), tables.crm_records(spark, data_dir))["kept"]
 
 
 def check_survivors(spark: SparkSession, data_dir: str) -> DataFrame:

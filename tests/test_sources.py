@@ -93,3 +93,20 @@ def test_table_versions_replace_atomically(spark, scratch):
     s.replace("t", spark.range(5))
     assert s.read("t").count() == 5
     assert s.read_version("t", first).count() == 3
+
+
+def test_command_line_runner(sf0001, tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = tmp_path / "out"
+    run = subprocess.run(
+        [sys.executable, "-m", "subscriberlake", "reporting.revenue_by_os_overall", sf0001, "--master", "local[2]", "--output", str(out)],
+        cwd=repo,
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert run.returncode == 0, run.stderr[-2000:]
+    assert any(name.endswith(".parquet") for name in os.listdir(out))
