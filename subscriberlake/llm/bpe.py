@@ -22,7 +22,7 @@ from .support import texts
 
 # Unicode's White_Space characters.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -50,8 +50,6 @@ class PairIndexEncoder:
         self.keys = keys[self.by_key]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        pieces = {**{i: t for t, i in ids.items()}, **{i: t for t, i in self.special.items()}}
-        self.pieces = np.array([pieces.get(i, "") for i in range(max(pieces) + 1)], object)
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(split.replace(r"[^\s", r"[^\p{White_Space}"))
         self.chunks = re.compile(f"[^{WHITE_SPACE}]+")
@@ -141,9 +139,12 @@ class PairIndexEncoder:
             self.learn(fresh)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The pieces of the ids, joined by blanks."""
-        return " ".join(self.pieces[np.frombuffer(ids, "<u4")].tolist())
+
+def piece_texts(vocabulary: str) -> np.ndarray:
+    """The text of each id's piece."""
+    spec = json.loads(vocabulary)
+    pieces = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return np.array([pieces.get(i, "") for i in range(max(pieces) + 1)], object)
 
 
 def _by_bytes(batch: pa.RecordBatch, column: int, limit: int):
@@ -166,7 +167,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     def run(batches):
         encoder = PairIndexEncoder(vocabulary)
         for batch in batches:
-            for part in _by_bytes(batch, 1, 8 << 20):
+            for part in _by_bytes(batch, 1, 2 << 20):
                 ids = encoder.encode([str(t, "utf-8", "replace") for t in part.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -174,13 +175,13 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds ``decoded``, the text of ``ids``, to the rows of ``encode``."""
+    """Adds ``decoded``, the pieces of ``ids`` joined by blanks, to the rows of ``encode``."""
 
     def run(batches):
-        encoder = PairIndexEncoder(vocabulary)
+        pieces = piece_texts(vocabulary)
         for batch in batches:
-            for part in _by_bytes(batch, 1, 4 << 20):
-                decoded = [encoder.decode(x) for x in part.column(1).to_pylist()]
+            for part in _by_bytes(batch, 1, 1 << 20):
+                decoded = [" ".join(pieces[np.frombuffer(x, "<u4")].tolist()) for x in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from .bpe import WHITE_SPACE
 from .support import stored, texts
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 250_000
 # Pieces packed together by one task.
 GROUP_PIECES = 100_000
 

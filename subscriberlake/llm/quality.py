@@ -13,11 +13,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .support import texts
+from .support import broadcast_if_small, texts
 
 FEATURES = 1 << 16
 # At most so many labelled texts fit the linear model; the log-count ratios use all.
-FIT_ROWS = 12_000
+FIT_ROWS = 6_000
 
 
 def indicators(text: bytes) -> np.ndarray:
@@ -102,7 +102,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     With labels of one class only, or none, every text gets the same score.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    labelled = texts(docs, id_col, text_col).join(known, "doc_id").select("doc_id", "text", "quality")
+    labelled = texts(docs, id_col, text_col).join(broadcast_if_small(known), "doc_id").select("doc_id", "text", "quality")
 
     def count(batches):
         found, rows = np.zeros((2, FEATURES), np.int64), np.zeros(2, np.int64)

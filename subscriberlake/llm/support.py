@@ -30,4 +30,5 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 
 def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     """``df``, a table of a few numbers a row, marked for broadcast if it has at most ``rows`` rows; otherwise joins shuffle it."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    df = stored(df, "small-side")
+    return F.broadcast(df) if df.count() <= rows else df
