@@ -2,53 +2,39 @@
 
 from __future__ import annotations
 
+import json
 import re
-import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .bpe import WHITE_SPACE
+from .bpe import byte_characters
 from .support import stored, texts
 
-CACHED_CHUNKS = 250_000
+# How byte-level vocabularies of this kind split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces packed together by one task.
 GROUP_PIECES = 100_000
 
 
-class CachedTokenizer:
-    """Token ids of whole texts, with every distinct chunk of text encoded once.
-
-    A chunk is a run of characters without white space and the blank before it,
-    or white space that belongs to no word; the tokenizer never joins two chunks.
-    """
+class TextTokenizer:
+    """Token ids of whole texts by a tokenizer file with a byte-level vocabulary whose ids follow the merge order."""
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        space, word = f"[{WHITE_SPACE}]", f"[^{WHITE_SPACE}]"
-        self.chunks = re.compile(f" ?{word}+|{space}+(?!{word})|{space}+")
-        self.known: dict[str, bytes] = {}
+        spec = json.loads(vocabulary)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        byte = {c: b for b, c in enumerate(byte_characters())}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        chunks = self.chunks.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, chunks))
-        except KeyError:
-            if len(self.known) > CACHED_CHUNKS:
-                self.known.clear()
-            fresh = list(set(chunks).difference(self.known))
-            for chunk, found in zip(fresh, self.tokenizer.encode_batch(fresh, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(self.known.__getitem__, chunks))
+        """Ids as little-endian unsigned 32-bit integers; a special token's text becomes that token."""
+        parts = self.specials.split(text) if self.specials else [text]
+        return b"".join(self.special[p].to_bytes(4, "little") if p in self.special else self.encoding.encode_to_numpy(p).astype("<u4").tobytes() for p in parts)
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], weights: tuple[float, float, float], rule: str) -> tuple[np.ndarray, np.ndarray]:
@@ -104,12 +90,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, tokens: int, end_id: int, id_
     """
 
     def cut(batches):
-        tokenizer = CachedTokenizer(vocabulary)
+        tokenizer = TextTokenizer(vocabulary)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = tokenizer.ids(str(text, "utf-8", "replace")) + end
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                doc_id, ids = doc_id.as_py(), tokenizer.ids(str(text.as_buffer(), "utf-8", "replace")) + end
                 total = len(ids) // 4
                 at, stop = 0, total % tokens or tokens
                 piece = 0
