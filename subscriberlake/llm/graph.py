@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node; that takes few rounds even for long chains.  A node's neighbours are
     never gathered in one place, only their minimum is.
     """
-    pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct()
+    pairs = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct(), "edges")
     before = None
     while True:
         both = pairs.union(pairs.select("v", "u"))

@@ -21,12 +21,68 @@ from pyspark.sql import DataFrame, functions as F
 
 from .graph import connected_components
 from .spans import SpanHasher, frequent_cells, inside, ranked, word_blocks, word_bounds
-from .support import broadcast_if_small, stored, texts
+from .support import broadcast_if_small, release_shuffles, stored, texts
 
 GROUPS = 64
+# Sets of more shingles than the first number also have a vector of the second length.
+FINE = ((4000, 1024), (1000, 256))
 # Shingles in one verification block; bounds the memory of a task.
 BLOCK_SHINGLES = 4_000_000
 PIVOTS = 64
+# Documents of one token that are looked at together.
+LONGEST_RUN = 20_000
+
+
+def packed_counts(ranks: np.ndarray) -> bytes:
+    """How many of the shingles fall into each group, one byte a count.
+
+    Large sets hold many shingles a group, which blurs the bound, so they add
+    a second, finer vector.  Counts are rounded up to multiples of the unit that precedes them.
+    """
+    packed = b""
+    for groups in (GROUPS, fine_groups(len(ranks))):
+        if groups:
+            counts = np.bincount((ranks >> np.uint64(20)).astype(np.int64) % groups, minlength=groups)
+            unit = 1 + int(counts.max()) // 255
+            packed += unit.to_bytes(4, "little") + (-(-counts // unit)).astype(np.uint8).tobytes()
+    return packed
+
+
+def fine_groups(size: int) -> int:
+    """Length of the finer vector of a set, 0 for none."""
+    return next((groups for least, groups in FINE if size > least), 0)
+
+
+def coarse_counts(packed: list[bytes]) -> np.ndarray:
+    raw = np.frombuffer(b"".join([p[: GROUPS + 4] for p in packed]), np.uint8).reshape(-1, GROUPS + 4)
+    return raw[:, 4:].astype(np.int64) * np.ascontiguousarray(raw[:, :4]).view("<u4")
+
+
+def fine_counts(packed: list[bytes], groups: int) -> np.ndarray:
+    """The finer vectors, summed up to ``groups`` where they are longer."""
+    rows = []
+    for p in packed:
+        unit = int.from_bytes(p[GROUPS + 4 : GROUPS + 8], "little")
+        rows.append(np.frombuffer(p, np.uint8, offset=GROUPS + 8).reshape(-1, groups).sum(0, dtype=np.int64) * unit)
+    return np.array(rows)
+
+
+def meeting_groups(packed: list[bytes], counts: np.ndarray, sizes: np.ndarray, percent: int):
+    """Pairs of arrays (members, first member of each one's group) that connect all sets which may be similar.
+
+    ``sizes`` must ascend.  Sets are compared by the vectors of the smaller
+    one's length, so each range of sizes also takes in the next larger sets within reach.
+    """
+    start = 0
+    for most, groups in ((FINE[-1][0], 0), *((FINE[i - 1][0] if i else None, FINE[i][1]) for i in reversed(range(len(FINE))))):
+        stop = len(sizes) if most is None else int(np.searchsorted(sizes, most, side="right"))
+        if stop > start:
+            reach = int(np.searchsorted(sizes, sizes[stop - 1] * 100 // percent, side="right"))
+            own = np.arange(start, reach)
+            if len(own) > 1:
+                points = fine_counts(packed[start:reach], groups) if groups else counts[start:reach]
+                yield own, own[near_groups(points, sizes[start:reach], percent)]
+        start = stop
 
 
 class CountTree:
@@ -175,8 +231,7 @@ def near_duplicates(
                 rows.append((doc_id, n, digest, None, None))
             else:
                 seen.add(digest)
-                groups = np.bincount((ranks >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.int32)
-                rows.append((doc_id, n, digest, ranks[: n + 1 + -percent * n // 100].view(np.int64), groups.tobytes()))
+                rows.append((doc_id, n, digest, ranks[: n + 1 + -percent * n // 100].view(np.int64), packed_counts(ranks)))
             if len(rows) >= 2000:
                 yield batch()
                 rows = []
@@ -186,6 +241,7 @@ def near_duplicates(
     profiles = stored(source.mapInArrow(profile, "doc_id long, n long, digest binary, prefix array<long>, counts binary"), "shingle-profiles")
     same = profiles.join(profiles.groupBy("digest").agg(F.min("doc_id").alias("b")), "digest").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     clusters = stored(connected_components(_candidates(profiles, percent)), "near-clusters")
+    release_shuffles(docs.sparkSession)
     links = _verified(source, clusters, profiles, percent, width, hot, block_shingles)
     found = connected_components(same.union(links))
     return (
@@ -196,7 +252,7 @@ def near_duplicates(
     )
 
 
-def _runs(batches, largest: int = 20_000):
+def _runs(batches, largest: int = LONGEST_RUN):
     """Rows of one token after another as (batch, starts) with whole runs; a longer run comes in parts."""
     held = None
     for batch in batches:
@@ -218,38 +274,48 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all documents which may be similar."""
 
     def shared(batches):
-        before = None
+        """Tokens with several documents; similar documents meet at many, of which a task keeps one for each group."""
+        before, known = None, set()
         for table, start in _runs(batches):
-            token = table["token"].to_numpy()
-            alone = np.diff(np.append(start, len(token))) == 1
-            if before == token[0]:
-                alone[0] = False
+            token, ids = table["token"].to_numpy(), table["doc_id"].to_numpy()
+            many = np.diff(np.append(start, len(token)))
+            kept = many > 1
+            for run in np.flatnonzero(kept).tolist():
+                group = ids[start[run] : start[run] + many[run]].tobytes()
+                kept[run] = group not in known
+                known.add(group)
+            if before == token[0]:  # the rest of a run that comes in parts
+                kept[0] = True
+            if many[-1] > LONGEST_RUN:
+                kept[-1] = True
             before = token[-1]
-            kept = table.filter(pa.array(~np.repeat(alone, np.diff(np.append(start, len(token))))))
-            yield from kept.combine_chunks().to_batches()
+            yield from table.filter(pa.array(np.repeat(kept, many))).combine_chunks().to_batches()
 
     def near(batches):
         head = None  # the first document of a run that comes in parts
         for table, start in _runs(batches):
             token, ids, sizes = (table[c].to_numpy() for c in ("token", "doc_id", "n"))
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int32).reshape(len(ids), GROUPS)
+            packed = table["counts"].to_pylist()
+            counts = coarse_counts(packed)
             stop = np.append(start[1:], len(ids))
             a, b = [], []
             pair = start[stop - start == 2]
             common = np.minimum(counts[pair], counts[pair + 1]).sum(1)
-            pair = pair[common * (100 + percent) >= percent * (sizes[pair] + sizes[pair + 1])]
-            a.append(ids[pair])
-            b.append(ids[pair + 1])
+            close = common * (100 + percent) >= percent * (sizes[pair] + sizes[pair + 1])
+            small = sizes[pair] <= FINE[-1][0]
+            a.append(ids[pair[close & small]])
+            b.append(ids[pair[close & small] + 1])
+            open_ = np.ones(len(ids), bool)
+            open_[pair[~close | small]] = False
             for i, j in zip(start.tolist(), stop.tolist()):
-                label = None
-                if j - i > 2:
-                    label = near_groups(counts[i:j], sizes[i:j], percent)
-                    a.append(ids[i:j])
-                    b.append(ids[i:j][label])
+                if j - i > 1 and open_[i]:
+                    for own, first in meeting_groups(packed[i:j], counts[i:j], sizes[i:j], percent):
+                        a.append(ids[i:j][own])
+                        b.append(ids[i:j][first])
                 if head and head[0] == token[i]:
                     a.append(ids[i:j])
                     b.append(np.full(j - i, head[1]))
-                elif j - i > 20_000:
+                elif j - i > LONGEST_RUN:
                     head = (token[i], ids[i])
                     a.append(ids[i:j])
                     b.append(np.full(j - i, ids[i]))
@@ -257,7 +323,7 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
     postings = profiles.where("prefix IS NOT NULL").select(F.explode("prefix").alias("token"), "doc_id")
-    meeting = postings.repartition("token").sortWithinPartitions("token").mapInArrow(shared, "token long, doc_id long")
+    meeting = postings.repartition("token").sortWithinPartitions("token", "doc_id").mapInArrow(shared, "token long, doc_id long")
     vectors = profiles.where("prefix IS NOT NULL").select("doc_id", "n", "counts")
     return meeting.join(vectors, "doc_id").repartition("token").sortWithinPartitions("token", "n", "doc_id").mapInArrow(near, "a long, b long")
 
@@ -273,6 +339,7 @@ def _verified(source: DataFrame, clusters: DataFrame, profiles: DataFrame, perce
     totals = sized.groupBy("component").agg(F.sum("n").alias("total"), F.count("*").alias("docs"))
     bins = max(1, (totals.where(F.col("total") <= block_shingles).agg(F.sum("total")).first()[0] or 0) * 2 // block_shingles)
     large = totals.where(F.col("total") > block_shingles).withColumn("blocks", F.ceil(F.col("total") / block_shingles))
+    large = stored(large, "large-clusters")
     any_large = not large.isEmpty()
 
     def read_sets(batches):
@@ -291,19 +358,21 @@ def _verified(source: DataFrame, clusters: DataFrame, profiles: DataFrame, perce
         own = np.flatnonzero(label != np.arange(len(ids)))
         return pa.table({"a": ids[own], "b": ids[label[own]]}, schema=pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    wanted = broadcast_if_small(sized.select("doc_id"))
-    sets = source.join(wanted, "doc_id", "left_semi").mapInArrow(read_sets, "doc_id long, ranks binary").join(sized, "doc_id")
-    if any_large:
-        sets = stored(sets, "shingle-sets")
-    small = sets.join(large, "component", "left_anti") if any_large else sets
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(wanted)
+        found = source.join(wanted.select("doc_id"), "doc_id", "left_semi").mapInArrow(read_sets, "doc_id long, ranks binary")
+        return found.join(wanted, "doc_id")
+
+    small = sets_of(sized.join(large, "component", "left_anti"))
     links = small.groupBy(F.pmod(F.xxhash64("component"), F.lit(bins)).alias("bin")).applyInArrow(link, "a long, b long")
     if not any_large:
         return links
-    dealt = sets.join(large.select("component", "docs", "blocks"), "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    dealt = stored(sets_of(sized.join(large.drop("total"), "component")), "shingle-sets").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     pivot = F.pmod(F.xxhash64("doc_id", F.lit(1)), "docs") < PIVOTS
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     spread = dealt.withColumn("block", F.explode(F.when(pivot, every).otherwise(F.array("block"))))
     links = stored(links.union(spread.groupBy("component", "block").applyInArrow(link, "a long, b long")), "near-links")
+    release_shuffles(links.sparkSession)
     joined = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "part"})
     parts = dealt.select("doc_id", "component").join(joined, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id"))
     bulk = parts.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("bulk"))

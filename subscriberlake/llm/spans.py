@@ -111,7 +111,8 @@ def frequent_cells(docs: DataFrame, width: int, lower: bool = False) -> np.ndarr
     hot = np.zeros(CELLS, bool)
     rows = cells.toPandas()
     if len(rows):
-        limit = 16 + 4 * rows["n"].sum() / CELLS
+        mean = rows["n"].sum() / CELLS
+        limit = 16 + mean + 10 * mean**0.5  # far beyond chance
         hot[rows.loc[rows["n"] > limit, "cell"].to_numpy()] = True
     return hot
 
