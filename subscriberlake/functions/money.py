@@ -22,6 +22,18 @@ def exact_sum(col: Column) -> Column:
     return F.sum(exact(col))
 
 
+def times(amount: Column, count: Column) -> Column:
+    """An exact amount times a whole number, as exact as sums are.
+
+    Whole units and the fraction are multiplied apart, because Spark gives up
+    decimal places when it multiplies two wide decimals.
+    """
+    number = count.cast("decimal(18,0)")
+    whole = F.floor(amount).cast("decimal(20,0)") * number
+    fraction = F.pmod(amount, F.lit(1).cast("decimal(1,0)")) * number
+    return (whole.cast(EXACT) + fraction).cast(EXACT)
+
+
 def round4(col: Column) -> Column:
     """Round half up to 4 decimals and return a double."""
     return F.round(col, 4).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.money import exact_sum, round4
+from ..functions.money import exact, exact_sum, round4, times
 
 
 def week_end(week: F.Column, year: int) -> F.Column:
@@ -60,8 +60,7 @@ def resent_rows(revenue: DataFrame) -> DataFrame:
     )
     resent = (F.col("copies") - F.col("first_copies")).alias("resent")
     counted = per_row.where(F.col("files") > 1).select("week_number", "revenue_usd", resent)
-    # DECIMAL(28,18) x DECIMAL(9,0) fits DECIMAL(38,18), so the product stays exact.
-    amount = F.col("revenue_usd").cast("decimal(28,18)") * F.col("resent").cast("decimal(9,0)")
+    amount = times(exact(F.col("revenue_usd")), F.col("resent"))
     return counted.groupBy("week_number").agg(
         F.sum("resent").alias("resent_rows"),
         round4(F.sum(amount)).alias("resent_revenue"),

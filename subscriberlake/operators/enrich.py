@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ..functions.money import exact, exact_sum
+from ..functions.money import exact, exact_sum, times
 from ..schemas import CRM_ATTRIBUTES, ENRICHED_COLUMNS
 
 DEVICE_ATTRIBUTES = ["imei_tac", "brand_name", "model_name", "os_name", "os_vendor"]
@@ -119,8 +119,7 @@ def enriched_facts(
             "week_number",
             *no_device_columns,
             (F.col("rows") * k).alias("rows"),
-            # DECIMAL(28,18) x DECIMAL(9,0) fits DECIMAL(38,18), so the product stays exact.
-            (F.col("revenue_sum").cast("decimal(28,18)") * k.cast("decimal(9,0)")).alias("revenue_sum"),
+            times(F.col("revenue_sum"), k).alias("revenue_sum"),
             "revenue_max",
             "revenue_min",
             k.alias("device_count"),

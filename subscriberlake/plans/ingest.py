@@ -42,35 +42,20 @@ class IngestRun:
         self.archive = f"{self.root}/archive"
         self.outbox = f"{self.root}/outbox"
 
-    def _bucketed_name(self, name: str) -> str:
-        run_id = self.root.rsplit("/", 1)[-1]
-        return "stream_" + "".join(ch if ch.isalnum() else "_" for ch in f"{run_id}_{name}").lower()
-
-    def _bucketed(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` bucketed by msisdn so every micro-batch join shuffles only the batch side."""
-        table = self._bucketed_name(name)
-        if not self.spark.catalog.tableExists(table):
-            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (
-                df.write.mode("errorifexists")
-                .format("parquet")
-                .option("path", f"{self.root}/static/{name}")
-                .bucketBy(buckets, "msisdn")
-                .sortBy("msisdn")
-                .saveAsTable(table)
-            )
-        return self.spark.table(table)
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` as first stored by this run; storage decides, so a later session finds it too."""
+        return self.store.read(name) if self.store.exists(name) else self.store.replace(name, df)
 
     def static_tables(self, crm: DataFrame, device: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Clean the CRM (lifecycle rules) and devices (guarded imputation) once and store them for the stream.
 
-        Both are stored bucketed by msisdn with the same bucket count, so the
-        stream-static joins of every micro-batch read them without a shuffle.
+        Micro-batches join plain tables, so adaptive execution can split a
+        subscriber who sends much of a batch over several tasks.
         """
         from ..operators import impute, survivorship
 
-        clean_crm = self._bucketed("crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE))
-        clean_device = self._bucketed("device", impute.impute_os_guarded(device))
+        clean_crm = self._kept("clean_crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE))
+        clean_device = self._kept("clean_device", impute.impute_os_guarded(device))
         return clean_crm, clean_device
 
     def stream(self, messages: DataFrame, crm: DataFrame, device: DataFrame) -> None:
@@ -115,23 +100,27 @@ def _stream_inputs(spark: SparkSession, data_dir: str):
     return messages, tables.crm_records(spark, data_dir), tables.device_records(spark, data_dir)
 
 
-def revenue_stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_stream_staging(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Stream the revenue topic of ``data_dir`` into a fresh staging table and return its rows."""
-    run = IngestRun(spark)
+    run = IngestRun(spark, run_folder)
     run.stream(*_stream_inputs(spark, data_dir))
     return run.staged()
 
 
-def weekly_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic -> staging -> consolidated table, end to end; returns the consolidated table."""
-    run = IngestRun(spark)
+def weekly_revenue_ingest(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Topic -> staging -> consolidated table, end to end; returns the consolidated table.
+
+    Given the ``run_folder`` of an earlier run, it takes only new messages and
+    consolidates them together with all that was staged before.
+    """
+    run = IngestRun(spark, run_folder)
     run.stream(*_stream_inputs(spark, data_dir))
     return run.consolidate()
 
 
-def consolidate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_staging(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Rebuild the consolidated table from everything staged by a run over ``data_dir``."""
-    run = IngestRun(spark)
+    run = IngestRun(spark, run_folder)
     run.stream(*_stream_inputs(spark, data_dir))
     return run.consolidate()
 
@@ -153,9 +142,9 @@ def decode_revenue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_upload(revenue: DataFrame) -> _dt.datetime | None:
-    """Modification time of the newest top-level upload (a single aggregate value)."""
-    row = revenue.where(~F.col("source_file").contains("/")).agg(F.max("file_modified_at").alias("t")).first()
-    return None if row is None or row["t"] is None else row["t"]
+    """Modification time of the newest top-level upload, in UTC (a single aggregate value)."""
+    micros = revenue.where(~F.col("source_file").contains("/")).agg(F.unix_micros(F.max("file_modified_at"))).first()[0]
+    return None if micros is None else _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
 def _as_utc(value: _dt.datetime) -> _dt.datetime:

@@ -3,49 +3,38 @@
 Each ``*_SQL`` constant is one complete statement over the raw tables
 ``crm_records``, ``device_records`` and ``weekly_revenue``; tests run it in
 DuckDB and compare its result with the Spark query of the same name.  The
-statements follow the row-level definitions literally (lead/lag over every
-row, a join per revenue row), so they check the pre-aggregated Spark plans
+statements follow the row-level definitions literally (a join per
+revenue row), so they check the pre-aggregated Spark plans
 against a direct formulation.  Revenue is summed as exact decimals parsed
 from the values' shortest text, and rounded half up to 4 places.
 """
 
 AS_OF_YEAR = 2024
 
-STATUS_RANK = (
-    "CASE system_status WHEN 'ACTIVE' THEN 1 WHEN 'IDLE' THEN 2 WHEN 'SUSPEND' THEN 3 WHEN 'DEACTIVATE' THEN 4 ELSE 5 END"
-)
-COMPLETENESS = (
-    "((gender IS NOT NULL)::INT + (year_of_birth IS NOT NULL)::INT + (system_status IS NOT NULL)::INT"
-    " + (mobile_type IS NOT NULL)::INT + (value_segment IS NOT NULL)::INT)"
-)
-
-CLEAN_CRM_CTE = f"""
-crm_std AS (
-  SELECT msisdn,
-    CASE WHEN lower(gender) LIKE 'f%' THEN 'Female' WHEN lower(gender) LIKE 'm%' THEN 'Male' ELSE 'Not Available' END AS gender,
-    year_of_birth, system_status, mobile_type, value_segment
+# One record per subscriber.  An ACTIVE record cancels against a SUSPEND or IDLE one right after it.
+CLEAN_CRM_CTE = """
+subscriber AS (
+  SELECT * REPLACE (CASE left(lower(gender), 1) WHEN 'f' THEN 'Female' WHEN 'm' THEN 'Male' ELSE 'Not Available' END AS gender)
   FROM crm_records WHERE year_of_birth <= 2023
 ),
-crm_adjacent AS (
-  SELECT *,
-    lead(system_status) OVER o AS next_status, lead(year_of_birth) OVER o AS next_yob, lead(gender) OVER o AS next_gender,
-    lag(system_status) OVER o AS prev_status, lag(year_of_birth) OVER o AS prev_yob, lag(gender) OVER o AS prev_gender
-  FROM crm_std
-  WINDOW o AS (PARTITION BY msisdn ORDER BY year_of_birth ASC NULLS LAST, gender ASC NULLS LAST,
-               mobile_type ASC NULLS LAST, system_status ASC NULLS LAST, value_segment ASC NULLS LAST)
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY msisdn ORDER BY year_of_birth, gender, mobile_type NULLS LAST,
+    system_status NULLS LAST, value_segment NULLS LAST) AS place
+  FROM subscriber
 ),
-crm_kept AS (
-  SELECT * FROM crm_adjacent
-  WHERE NOT coalesce(
-    (system_status = 'ACTIVE' AND next_status IN ('SUSPEND', 'IDLE') AND year_of_birth = next_yob AND gender = next_gender)
-    OR (system_status = 'SUSPEND' AND prev_status = 'ACTIVE' AND year_of_birth = prev_yob AND gender = prev_gender), false)
+contradiction AS (
+  SELECT a.msisdn, unnest(CASE b.system_status WHEN 'SUSPEND' THEN [a.place, b.place] ELSE [a.place] END) AS place
+  FROM placed a JOIN placed b ON a.msisdn IS NOT DISTINCT FROM b.msisdn AND b.place = a.place + 1
+    AND (a.year_of_birth, a.gender) = (b.year_of_birth, b.gender)
+  WHERE a.system_status = 'ACTIVE' AND b.system_status IN ('SUSPEND', 'IDLE')
 ),
 clean_crm AS (
-  SELECT msisdn, gender, year_of_birth, system_status, mobile_type, value_segment FROM (
-    SELECT *, row_number() OVER (PARTITION BY msisdn ORDER BY {STATUS_RANK}, {COMPLETENESS} DESC,
-      gender ASC NULLS LAST, year_of_birth ASC NULLS LAST, system_status ASC NULLS LAST,
-      mobile_type ASC NULLS LAST, value_segment ASC NULLS LAST) AS rn
-    FROM crm_kept) WHERE rn = 1
+  SELECT DISTINCT ON (msisdn) * EXCLUDE (place)
+  FROM placed p
+  WHERE NOT EXISTS (SELECT 1 FROM contradiction c WHERE c.msisdn IS NOT DISTINCT FROM p.msisdn AND c.place = p.place)
+  ORDER BY msisdn, coalesce(list_position(['ACTIVE', 'IDLE', 'SUSPEND', 'DEACTIVATE'], system_status), 5),
+    len(list_filter([mobile_type, value_segment, system_status], lambda x: x IS NULL)), gender, year_of_birth,
+    system_status NULLS LAST, mobile_type NULLS LAST, value_segment NULLS LAST
 )"""
 
 BRAND_OS_MODES_CTE = """

@@ -36,12 +36,18 @@ EVENT_COLUMNS = ["msisdn", "week_number", "revenue_usd", "timestamp"]
 
 
 def parse_value(value: F.Column) -> F.Column:
-    return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
     """Typed events with the message columns in ``keep``; undecodable messages are dropped."""
-    parsed = messages.select(*keep, parse_value(F.col("value").cast("string")).alias("m"))
+    value = F.col("value").cast("string")
+    # The JSON reader would turn any key into text and stop at the end of the first
+    # object.  Text after that end breaks at least one of these two enclosures.
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}")))
+    text_key = F.schema_of_variant(F.try_variant_get(listed, "$[0].msisdn", "variant")) == "STRING"
+    parsed = messages.select(*keep, F.when(held.isNotNull() & text_key, parse_value(value)).alias("m"))
     revenue_text = F.col("m.revenue_usd")
     revenue = F.when(revenue_text.rlike(DECIMAL_NUMBER), revenue_text.try_cast("double"))
     ts = parse_utc_seconds(F.col("m.timestamp"))

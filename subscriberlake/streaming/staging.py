@@ -30,7 +30,8 @@ def message_stream(spark: SparkSession, folder: str, file_pattern: str | None =
     columns come from the broker instead; with ``fmt="text"`` the folder is
     a text outbox and only ``value`` is read.
     """
-    reader = spark.readStream.format(fmt).options(**(options or {}))
+    limit = {"maxOffsetsPerTrigger": 20_000_000} if fmt == "kafka" else {"maxFilesPerTrigger": 500}  # bounds a micro-batch
+    reader = spark.readStream.format(fmt).options(**{**limit, **(options or {})})
     if fmt == "text":
         # A text outbox holds one message value per line (see ``sources.topic``).
         return reader.load(folder).select(F.col("value"))

@@ -1,7 +1,5 @@
 """Model-name splitting and the normalised device tables."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,19 +10,25 @@ from subscriberlake.sources import tables
 from .helpers import assert_same_rows
 
 
-def split_reference(name):
-    """Row-at-a-time split used as the brute-force reference."""
+def split_by_scanning(name):
+    """Single names found by reading a name character by character."""
     if name is None:
         return [None]
-    out = []
-    for part in [p.strip() for p in re.split(r",(?![^()]*\))", name) if p.strip()]:
-        m = re.match(r"^(.*)\((.*)\)$", part)
-        if m:
-            base = m.group(1).strip()
-            out.extend(f"{base} {v.strip()}" for v in m.group(2).strip().split(","))
+    parts, depth = [""], 0
+    for c in name:
+        depth += (c == "(") - (c == ")" and depth > 0)
+        if c == "," and not depth:
+            parts.append("")
+        else:
+            parts[-1] += c
+    found = []
+    for part in filter(None, map(str.strip, parts)):
+        at = part.rfind("(")
+        if at >= 0 and part.endswith(")"):
+            found += [part[:at].strip() + " " + item.strip() for item in part[at + 1 : -1].split(",")]
         else:
-            out.append(part)
-    return out
+            found.append(part)
+    return found
 
 
 CASES = [
@@ -45,7 +49,7 @@ CASES = [
 def test_split_cases(spark, name, expected):
     got = spark.createDataFrame([(name,)], "m string").select(split_model_names(F.col("m"))).first()[0]
     assert got == expected
-    assert split_reference(name) == expected
+    assert split_by_scanning(name) == expected
 
 
 def test_split_matches_reference_on_every_row(spark, sf001):
@@ -54,7 +58,7 @@ def test_split_matches_reference_on_every_row(spark, sf001):
     expected = [
         (r["brand_name"], r["msisdn"], r["imei_tac"], m, r["os_name"], r["os_vendor"])
         for r in device.collect()
-        for m in split_reference(r["model_name"])
+        for m in split_by_scanning(r["model_name"])
     ]
     assert_same_rows([tuple(r) for r in nf1], expected, "device_1nf")
 

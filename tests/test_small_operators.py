@@ -26,13 +26,11 @@ def test_weeks_older_than(spark):
     assert got == [10, 12, 13]
 
 
-def test_null_count_and_neighbours(spark):
+def test_null_count(spark):
     rows = [("k", "Null", None, "ACTIVE", "Prepaid", "Tier_1"), ("k", "Male", 1980, "SUSPEND", None, "Tier_1")]
     df = spark.createDataFrame(rows, schemas.CRM)
     counts = sorted(r["null_count"] for r in survivorship.with_null_count(df).collect())
     assert counts == [1, 2]
-    adj = survivorship.adjacent_records(df).orderBy("system_status").collect()
-    assert adj[0]["next_status"] == "ACTIVE" or adj[0]["prev_status"] is not None
 
 
 def test_table_append_and_scan(spark, scratch):
