@@ -65,3 +65,36 @@ def resent_rows(revenue: DataFrame) -> DataFrame:
         F.sum("resent").alias("resent_rows"),
         round4(F.sum(amount)).alias("resent_revenue"),
     )
+
+
+def revenue_without_resends(revenue: DataFrame) -> DataFrame:
+    """Per subscriber and week: revenue of the charges, and what re-sent copies would add to it.
+
+    Rows with the same subscriber, week and amount belong together.  Those
+    landed at the earliest time are charges, later ones are copies.  Columns:
+    msisdn, week_number, revenue_usd, charges, resent_rows, resent_revenue.
+    NULL is a value of its own in every key; NULL amounts add no revenue.
+    """
+    charge = ["msisdn", "week_number", "revenue_usd"]
+    landed = revenue.groupBy(*charge, "file_modified_at").agg(F.count(F.lit(1)).alias("n"))
+    per_charge = landed.groupBy(*charge).agg(F.min_by("n", "file_modified_at").alias("charges"), F.sum("n").alias("landed"))
+    amount, copies = exact(F.col("revenue_usd")), F.col("landed") - F.col("charges")
+    return per_charge.groupBy("msisdn", "week_number").agg(
+        F.sum(times(amount, F.col("charges"))).cast("double").alias("revenue_usd"),
+        F.sum("charges").alias("charges"),
+        F.sum(copies).alias("resent_rows"),
+        F.coalesce(F.sum(times(amount, copies)).cast("double"), F.lit(0.0)).alias("resent_revenue"),
+    )
+
+
+def delivery_differences(landed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Revenue rows that landed and were delivered a different number of times.
+
+    Both inputs have msisdn, week_number, revenue_usd and timestamp; NULLs
+    equal each other.  Adds landed_rows and delivered_rows.  Both sides are
+    counted in one aggregate, so no row is joined to its many copies.
+    """
+    keys = ["msisdn", "week_number", "revenue_usd", "timestamp"]
+    both = landed.select(*keys, F.lit(True).alias("landed")).union(delivered.select(*keys, F.lit(False)))
+    counts = both.groupBy(*keys).agg(F.count_if("landed").alias("landed_rows"), F.count_if(~F.col("landed")).alias("delivered_rows"))
+    return counts.where("landed_rows <> delivered_rows")

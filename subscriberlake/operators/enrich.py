@@ -30,12 +30,21 @@ def crm_device_data(clean_crm: DataFrame, clean_device: DataFrame) -> DataFrame:
     return joined.select("msisdn", *CRM_ATTRIBUTES, *DEVICE_ATTRIBUTES)
 
 
-def enriched_rows(revenue: DataFrame, clean_device: DataFrame, clean_crm: DataFrame) -> DataFrame:
-    """Row-level enriched revenue: revenue LEFT JOIN devices LEFT JOIN CRM on msisdn."""
-    rev = revenue.select("msisdn", "week_number", F.col("revenue_usd").alias("revenue"))
-    device = clean_device.select("msisdn", *DEVICE_ATTRIBUTES)
-    crm = clean_crm.select("msisdn", *CRM_ATTRIBUTES)
-    return rev.join(device, "msisdn", "left").join(crm, "msisdn", "left").select(*ENRICHED_COLUMNS)
+def subscriber_handsets(clean_device: DataFrame, clean_crm: DataFrame) -> DataFrame:
+    """Everything known of each subscriber: one row per handset, or one row without a handset."""
+    device = clean_device.where(F.col("msisdn").isNotNull()).select("msisdn", *DEVICE_ATTRIBUTES)
+    crm = clean_crm.where(F.col("msisdn").isNotNull()).select("msisdn", *CRM_ATTRIBUTES)
+    return device.join(crm, "msisdn", "full_outer")
+
+
+def enriched_rows(revenue: DataFrame, handsets: DataFrame) -> DataFrame:
+    """Row-level enriched revenue: revenue LEFT JOIN ``subscriber_handsets`` on msisdn.
+
+    Given a stored table this is the only join of its stage, so adaptive
+    execution can split a subscriber with very many revenue rows over several tasks.
+    """
+    rows = revenue.select("msisdn", "week_number", F.col("revenue_usd").alias("revenue"))
+    return rows.join(handsets, "msisdn", "left").select(*ENRICHED_COLUMNS)
 
 
 def subscriber_weeks(revenue: DataFrame, weekly: bool = True) -> DataFrame:
@@ -153,19 +162,15 @@ CRM_TYPES = {
 
 
 def facts_from_rows(enriched: DataFrame) -> DataFrame:
-    """View a row-level enriched table as facts (one fact per row).
+    """Summarise a row-level enriched table as facts, one for each distinct set of attributes.
 
     ``device_count`` is not recoverable from stored rows and is NULL; the
     even-split report needs facts built by ``enriched_facts``.
     """
-    return enriched.select(
-        "msisdn",
-        "week_number",
-        *DEVICE_ATTRIBUTES,
-        *CRM_ATTRIBUTES,
-        F.lit(1).cast("long").alias("rows"),
-        exact(F.col("revenue")).alias("revenue_sum"),
-        F.col("revenue").alias("revenue_max"),
-        F.col("revenue").alias("revenue_min"),
-        F.lit(None).cast("long").alias("device_count"),
+    facts = enriched.groupBy("msisdn", "week_number", *DEVICE_ATTRIBUTES, *CRM_ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("rows"),
+        exact_sum(F.col("revenue")).alias("revenue_sum"),
+        F.max("revenue").alias("revenue_max"),
+        F.min("revenue").alias("revenue_min"),
     )
+    return facts.withColumn("device_count", F.lit(None).cast("long"))

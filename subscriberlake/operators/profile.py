@@ -163,3 +163,20 @@ def lookup_keys(df: DataFrame, key: str, keys) -> DataFrame:
         wanted = keys.select(F.col(keys.columns[0]).alias("_wanted")).distinct()
         return df.join(wanted, df[key] == wanted["_wanted"], "left_semi")
     return df.where(F.col(key).isin(list(keys)))
+
+
+def dependencies(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
+    """For each column pair, whether the first column determines the second.
+
+    Columns: attribute1, attribute2, count (distinct non-NULL value pairs) and
+    conflicting_values (values of the first column with several partners).
+    """
+
+    def pair(a: str, b: str) -> DataFrame:
+        distinct = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.col(a).alias("a"), F.col(b).alias("b")).distinct()
+        partners = distinct.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        return partners.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"), F.count_if(F.col("n") > 1).alias("conflicting_values")).select(
+            F.lit(a).alias("attribute1"), F.lit(b).alias("attribute2"), "count", "conflicting_values"
+        )
+
+    return reduce(DataFrame.unionByName, [pair(a, b) for a, b in pairs])

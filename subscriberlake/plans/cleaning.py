@@ -26,8 +26,9 @@ def lifecycle_cleaning_job(crm: DataFrame, target: str) -> dict[str, DataFrame]:
     cleaned = survivorship.clean_crm(crm, survivorship.LIFECYCLE)
     files.csv_export(cleaned, target)
     written = files.csv_scan(crm.sparkSession, target, schemas.CRM)
-    nulls = profile.null_reduction_report(crm, written, "crm", schemas.CRM_COLUMNS)
-    return {"cleaned": written, "null_counts": nulls}
+    nulls = profile.null_reduction_report(crm, written, "crm", schemas.CRM_COLUMNS).coalesce(1)
+    files.csv_export(nulls, f"{target}_null_counts")
+    return {"cleaned": written, "null_counts": files.csv_scan(crm.sparkSession, f"{target}_null_counts", nulls.schema)}
 
 
 def guarded_cleaning_job(device: DataFrame, target: str) -> DataFrame:

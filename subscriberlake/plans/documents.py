@@ -46,7 +46,7 @@ def dedup_job(store: documents.Collections, crm: DataFrame) -> dict[str, DataFra
     """Load CRM rows into the ``crm`` collection, keep the most complete documents, replace it, audit it."""
     loaded = store.replace_documents("crm", crm)
     kept = store.replace_documents("crm", survivorship.keep_most_complete(loaded))
-    return {"kept": kept, "audit": checks.check_survivors(kept)}
+    return {"kept": kept, "audit": store.replace_documents("crm_audit", checks.check_survivors(kept))}
 
 
 def crm_documents_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +56,4 @@ def crm_documents_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the deduplicated CRM collection: duplicate keys, wrong missing counts, non-greatest winners."""
-    return checks.check_survivors(crm_documents_dedup(spark, data_dir))
+    return dedup_job(_collections(spark), tables.crm_records(spark, data_dir))["audit"]

@@ -230,6 +230,21 @@ def resent_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.resent_rows(tables.weekly_revenue(spark, data_dir))
 
 
+def revenue_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly revenue per subscriber with re-sent copies taken out, and what they would have added."""
+    from ..operators import arrivals
+
+    return arrivals.revenue_without_resends(tables.weekly_revenue(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rows that landed and were delivered by the topic a different number of times."""
+    from ..operators import arrivals
+
+    landed = tables.weekly_revenue(spark, data_dir).withColumn("timestamp", F.date_trunc("second", "file_modified_at"))
+    return arrivals.delivery_differences(landed, decode_revenue_messages(spark, data_dir))
+
+
 def uploads_to_consolidated(
     spark: SparkSession,
     data_dir: str,

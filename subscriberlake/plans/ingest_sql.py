@@ -44,3 +44,15 @@ FROM per_row WHERE files > 1 GROUP BY week_number"""
 
 INGEST_SQL["late_revenue_arrivals"] = LATE_REVENUE_ARRIVALS_SQL
 INGEST_SQL["resent_revenue_rows"] = RESENT_REVENUE_ROWS_SQL
+
+REVENUE_WITHOUT_RESENDS_SQL = """WITH marked AS (
+  SELECT msisdn, week_number, CAST(CAST(revenue_usd AS VARCHAR) AS DECIMAL(38,18)) AS amount,
+    file_modified_at = min(file_modified_at) OVER (PARTITION BY msisdn, week_number, revenue_usd) AS is_charge
+  FROM weekly_revenue
+)
+SELECT msisdn, week_number, CAST(sum(amount) FILTER (WHERE is_charge) AS DOUBLE) AS revenue_usd,
+  count(*) FILTER (WHERE is_charge) AS charges, count(*) FILTER (WHERE NOT is_charge) AS resent_rows,
+  coalesce(CAST(sum(amount) FILTER (WHERE NOT is_charge) AS DOUBLE), 0) AS resent_revenue
+FROM marked GROUP BY msisdn, week_number"""
+
+INGEST_SQL["revenue_without_resends"] = REVENUE_WITHOUT_RESENDS_SQL

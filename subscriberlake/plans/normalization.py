@@ -20,7 +20,7 @@ def normalize_job(device: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     written["device_models_2nf"] = store.replace("device_models_2nf", normalize.device_models_2nf(nf1))
     written["device_info_3nf"] = store.replace("device_info_3nf", normalize.device_info_3nf(info))
     written["imei_os_3nf"] = store.replace("imei_os_3nf", normalize.imei_os_3nf(info))
-    written["key_violations"] = normalize.normalized_key_violations(written)
+    written["key_violations"] = store.replace("key_violations", normalize.normalized_key_violations(written))
     return written
 
 
@@ -39,22 +39,22 @@ def _nf1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_models_2nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model names each subscriber has (2NF; declared key msisdn, model_name)."""
-    return normalize.device_models_2nf(_nf1(spark, data_dir))
+    return _store(spark).replace("device_models_2nf", normalize.device_models_2nf(_nf1(spark, data_dir)))
 
 
 def device_info_2nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device facts per subscriber and handset type without model names (2NF; declared key msisdn, imei_tac)."""
-    return normalize.device_info_2nf(_nf1(spark, data_dir))
+    return _store(spark).replace("device_info_2nf", normalize.device_info_2nf(_nf1(spark, data_dir)))
 
 
 def device_info_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriber, handset type, brand and vendor with the OS moved out (3NF; declared key msisdn, imei_tac)."""
-    return normalize.device_info_3nf(normalize.device_info_2nf(_nf1(spark, data_dir)))
+    return _store(spark).replace("device_info_3nf", normalize.device_info_3nf(normalize.device_info_2nf(_nf1(spark, data_dir))))
 
 
 def imei_os_3nf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup from handset type to operating system (3NF; declared key imei_tac)."""
-    return normalize.imei_os_3nf(normalize.device_info_2nf(_nf1(spark, data_dir)))
+    return _store(spark).replace("imei_os_3nf", normalize.imei_os_3nf(normalize.device_info_2nf(_nf1(spark, data_dir))))
 
 
 def normalized_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +65,19 @@ def normalized_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct value pairs between every two columns of the 1NF device table."""
     return profile.pair_cardinality(_nf1(spark, data_dir), normalize.PAIR_COLUMNS)
+
+
+# Column pairs whose dependencies decide what leaves the 2NF device table.
+DEPENDENCY_PAIRS = [
+    ("imei_tac", "brand_name"),
+    ("imei_tac", "os_name"),
+    ("imei_tac", "os_vendor"),
+    ("brand_name", "msisdn"),
+    ("os_name", "msisdn"),
+    ("os_vendor", "msisdn"),
+]
+
+
+def device_info_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the 2NF device table determine others: value pairs, and first values with several partners."""
+    return profile.dependencies(device_info_2nf(spark, data_dir), DEPENDENCY_PAIRS)

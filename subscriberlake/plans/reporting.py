@@ -3,8 +3,8 @@
 ``reporting_refresh`` is the weekly job.  It writes the cleaned CRM and
 device tables, their join, the enriched revenue table and its summary at
 (subscriber, week, handset) grain (both partitioned by week) as new table
-versions, registers the report views over the summary, builds the declared
-data tests and returns the enriched table.
+versions, registers the report views over the summary, stores the results of
+the declared data tests and returns the enriched table.
 
 The named report queries below compute one view straight from the raw
 tables, using pre-aggregated revenue facts (see ``operators.enrich``).
@@ -37,16 +37,17 @@ def refresh(
     clean_crm = store.replace("clean_crm_data", survivorship.clean_crm(crm, survivorship.WAREHOUSE))
     clean_device = store.replace("clean_device_data", impute.clean_device_data(device))
     crm_device = store.replace("crm_device_data", enrich.crm_device_data(clean_crm, clean_device))
-    enriched = store.replace("enriched_data", enrich.enriched_rows(revenue, clean_device, clean_crm), ["week_number"])
+    handsets = store.replace("subscriber_handsets", enrich.subscriber_handsets(clean_device, clean_crm))
+    enriched = store.replace("enriched_data", enrich.enriched_rows(revenue, handsets), ["week_number"])
     # The views read an exact summary of the enriched table: one row per
     # (subscriber, week, handset) with row counts and exact revenue sums.
-    facts = store.replace("enriched_facts", enrich.enriched_facts(revenue, clean_device, clean_crm), ["week_number"])
+    facts = store.replace("enriched_facts", enrich.facts_from_rows(enriched), ["week_number"])
     if register_views:
         enriched.createOrReplaceTempView("enriched_data")
         facts.createOrReplaceTempView("enriched_facts")
         for name in reports.REPORT_VIEW_NAMES:
             reports.report_view(name, facts, as_of).createOrReplaceTempView(name)
-    tests = checks.data_quality_tests(clean_crm, clean_device, revenue)
+    tests = store.replace("data_tests", checks.data_quality_tests(clean_crm, clean_device, revenue))
     return {
         "clean_crm_data": clean_crm,
         "clean_device_data": clean_device,

@@ -14,7 +14,7 @@ def _facts(spark, crm, device, revenue):
     rev_df = spark.createDataFrame(revenue, "msisdn string, week_number int, revenue_usd double")
     clean_crm = survivorship.clean_crm(crm_df)
     clean_dev = impute.clean_device_data(dev_df)
-    return enrich.enriched_facts(rev_df, clean_dev, clean_crm), enrich.enriched_rows(rev_df, clean_dev, clean_crm)
+    return enrich.enriched_facts(rev_df, clean_dev, clean_crm), enrich.enriched_rows(rev_df, enrich.subscriber_handsets(clean_dev, clean_crm))
 
 
 def test_revenue_repeats_per_device_and_pair_counts(spark):
@@ -70,7 +70,7 @@ def test_facts_equal_row_level_enriched(spark, sf001):
     crm, dev = inputs.clean_crm(spark, sf001), inputs.clean_device(spark, sf001)
     rev = tables.weekly_revenue(spark, sf001)
     facts = enrich.enriched_facts(rev, dev, crm)
-    rows = enrich.facts_from_rows(enrich.enriched_rows(rev, dev, crm))
+    rows = enrich.facts_from_rows(enrich.enriched_rows(rev, enrich.subscriber_handsets(dev, crm)))
     for name in ["revenue_by_os_week_wise", "weekly_revenue_by_os", "os_by_age_segment", "total_devices_week_wise"]:
         a = reports.report_view(name, facts, "2024-06-07").collect()
         b = reports.report_view(name, rows, "2024-06-07").collect()
