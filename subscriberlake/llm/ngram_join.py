@@ -274,22 +274,23 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all documents which may be similar."""
 
     def shared(batches):
-        """Tokens with several documents; similar documents meet at many, of which a task keeps one for each group."""
+        """Groups of documents that meet at a token, named after their members so that equal groups of all tasks are one."""
         before, known = None, set()
         for table, start in _runs(batches):
             token, ids = table["token"].to_numpy(), table["doc_id"].to_numpy()
             many = np.diff(np.append(start, len(token)))
-            kept = many > 1
+            kept, names = many > 1, token[start]
+            kept[0] |= before == token[0]
             for run in np.flatnonzero(kept).tolist():
-                group = ids[start[run] : start[run] + many[run]].tobytes()
-                kept[run] = group not in known
-                known.add(group)
-            if before == token[0]:  # the rest of a run that comes in parts
-                kept[0] = True
-            if many[-1] > LONGEST_RUN:
-                kept[-1] = True
+                if many[run] > LONGEST_RUN or (run == 0 and before == token[0]):
+                    continue  # a run that comes in parts keeps its token as its name
+                members = ids[start[run] : start[run] + many[run]].tobytes()
+                names[run] = int.from_bytes(hashlib.blake2b(members, digest_size=8).digest(), "little") >> 1
+                kept[run] = names[run] not in known
+                known.add(int(names[run]))
             before = token[-1]
-            yield from table.filter(pa.array(np.repeat(kept, many))).combine_chunks().to_batches()
+            own = pa.array(np.repeat(kept, many))
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, many)), pa.array(ids)], ["token", "doc_id"]).filter(own)
 
     def near(batches):
         head = None  # the first document of a run that comes in parts
@@ -324,6 +325,8 @@ def _candidates(profiles: DataFrame, percent: int) -> DataFrame:
 
     postings = profiles.where("prefix IS NOT NULL").select(F.explode("prefix").alias("token"), "doc_id")
     meeting = postings.repartition("token").sortWithinPartitions("token", "doc_id").mapInArrow(shared, "token long, doc_id long")
+    # Partitioned for the join first, equal groups fall away before any vector is attached to them.
+    meeting = meeting.repartition("doc_id").dropDuplicates(["token", "doc_id"])
     vectors = profiles.where("prefix IS NOT NULL").select("doc_id", "n", "counts")
     return meeting.join(vectors, "doc_id").repartition("token").sortWithinPartitions("token", "n", "doc_id").mapInArrow(near, "a long, b long")
 
