@@ -10,11 +10,14 @@ from ..functions.rows import missing_count
 from ..schemas import CRM_COLUMNS
 
 
-def check_not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row: the test name and the number of rows whose ``column`` is NULL."""
-    return df.agg(F.count_if(F.col(column).isNull()).alias("violations")).select(
-        F.lit(f"not_null_{table}_{column}").alias("test_name"), "violations"
-    )
+def _one_row_each(counts: DataFrame) -> DataFrame:
+    """A row of counts as rows of ``test_name`` (the column) and ``violations``."""
+    return counts.unpivot([], counts.columns, "test_name", "violations")
+
+
+def check_not_null(df: DataFrame, table: str, *columns: str) -> DataFrame:
+    """One row for each of ``columns``: the test name and the number of rows where it is NULL."""
+    return _one_row_each(df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null_{table}_{c}") for c in columns]))
 
 
 def check_unique(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
@@ -29,19 +32,25 @@ def check_unique(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     )
 
 
+def check_key(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    """``check_not_null`` of each key column and ``check_unique`` of the key, from one count of rows per key."""
+    keys = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+    counted = F.col("_rows") > 1
+    if len(columns) == 1:
+        counted &= F.col(columns[0]).isNotNull()
+    nulls = [F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias(f"not_null_{table}_{c}") for c in columns]
+    return _one_row_each(keys.agg(*nulls, F.count_if(counted).alias(f"unique_{table}_{'_'.join(columns)}")))
+
+
 def data_quality_tests(clean_crm: DataFrame, clean_device: DataFrame, revenue: DataFrame) -> DataFrame:
     """The seven declared tests on the clean tables and the raw revenue.
 
     Columns: test_name, violations, passed.
     """
     results = [
-        check_not_null(clean_crm, "clean_crm_data", "msisdn"),
-        check_unique(clean_crm, "clean_crm_data", ["msisdn"]),
-        check_not_null(clean_device, "clean_device_data", "msisdn"),
-        check_not_null(clean_device, "clean_device_data", "imei_tac"),
-        check_unique(clean_device, "clean_device_data", ["imei_tac", "msisdn"]),
-        check_not_null(revenue, "weekly_revenue", "msisdn"),
-        check_not_null(revenue, "weekly_revenue", "week_number"),
+        check_key(clean_crm, "clean_crm_data", ["msisdn"]),
+        check_key(clean_device, "clean_device_data", ["imei_tac", "msisdn"]),
+        check_not_null(revenue, "weekly_revenue", "msisdn", "week_number"),
     ]
     stacked = reduce(DataFrame.unionByName, results)
     return stacked.select("test_name", "violations", (F.col("violations") == 0).alias("passed"))

@@ -329,6 +329,18 @@ OVERALL_VIEWS = {
     "brand_by_age_segment_distinct",
 }
 
+# Views that read the operating system or its vendor.
+OS_VIEWS = {
+    "customers_by_os_overall",
+    "customers_by_os_week_wise",
+    "revenue_by_os_overall",
+    "revenue_by_os_week_wise",
+    "revenue_by_os_vendor_overall",
+    "revenue_by_os_vendor_week_wise",
+    "weekly_revenue_by_os",
+    "os_by_age_segment",
+}
+
 NEEDS = {
     "total_customers_overall": DISTINCT_CRM,
     "total_customers_week_wise": DISTINCT_CRM,

@@ -32,11 +32,16 @@ def lifecycle_cleaning_job(crm: DataFrame, target: str) -> dict[str, DataFrame]:
 
 
 def guarded_cleaning_job(device: DataFrame, target: str) -> DataFrame:
-    """Guarded OS imputation of ``device``, written as headed CSV to ``target``; returns the rows read back."""
+    """Guarded OS imputation of ``device``, written as headed CSV to ``target``; returns the rows read back.
+
+    The NULL counts before and after are written beside it, to ``<target>_null_counts``.
+    """
     cleaned = impute.impute_os_guarded(device)
     files.csv_export(cleaned, target)
-    schema = _clean_device_schema()
-    return files.csv_scan(device.sparkSession, target, schema)
+    written = files.csv_scan(device.sparkSession, target, _clean_device_schema())
+    nulls = profile.null_reduction_report(device, written, "device", schemas.DEVICE_COLUMNS).coalesce(1)
+    files.csv_export(nulls, f"{target}_null_counts")
+    return written
 
 
 def _clean_device_schema():
@@ -61,6 +66,20 @@ def device_guarded_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return guarded_cleaning_job(tables.device_records(spark, data_dir), _target(spark, "device_clean"))
 
 
+def clean_extracts(spark: SparkSession, crm_path: str, device_path: str, target: str | None = None) -> DataFrame:
+    """Both cleaning jobs over raw CSV extracts: clean subscribers and handsets in one table.
+
+    Each extract is a folder of headed CSV files.  The cleaned tables and their
+    NULL counts are written below ``target`` (a fresh folder by default).
+    ``dataset`` is 'crm' or 'device'; columns of the other kind are NULL.
+    """
+    target = target or _target(spark, "extracts")
+    crm = lifecycle_cleaning_job(files.csv_scan(spark, crm_path, schemas.CRM), f"{target}/crm")["cleaned"]
+    device = guarded_cleaning_job(files.csv_scan(spark, device_path, schemas.DEVICE), f"{target}/device")
+    both = crm.withColumn("dataset", F.lit("crm")).unionByName(device.withColumn("dataset", F.lit("device")), allowMissingColumns=True)
+    return both.select("dataset", *schemas.CRM_COLUMNS, "imei_tac", "brand_name", "model_name", "os_name", "os_vendor")
+
+
 def crm_rule_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers whose warehouse-rule and lifecycle-rule records differ, or exist under one rule set only.
 

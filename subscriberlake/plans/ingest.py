@@ -41,6 +41,7 @@ class IngestRun:
         self.checkpoint = f"{self.root}/checkpoint"
         self.archive = f"{self.root}/archive"
         self.outbox = f"{self.root}/outbox"
+        self.quarantine = f"{self.root}/quarantine"
 
     def _kept(self, name: str, df: DataFrame) -> DataFrame:
         """``df`` as first stored by this run; storage decides, so a later session finds it too."""
@@ -68,6 +69,12 @@ class IngestRun:
     def consolidate(self) -> DataFrame:
         return self.store.replace("consolidated_revenue", consolidation.consolidate(self.staged()))
 
+    def continue_with(self, messages: DataFrame, crm: DataFrame, device: DataFrame) -> DataFrame:
+        """Take the messages that arrived since this folder's last run, rebuild the consolidated table and return what changed."""
+        before, seen = self.store.read("consolidated_revenue"), staging.last_batch(self.spark, self.staging)
+        self.stream(messages, crm, device)
+        return consolidation.consolidation_changes(before, self.consolidate(), staging.read_staging(self.spark, self.staging, seen))
+
     def archive_week(
         self,
         consolidated: DataFrame,
@@ -141,6 +148,14 @@ def decode_revenue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_events(tables.revenue_messages(spark, data_dir))
 
 
+def rejected_revenue_messages(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Stream the revenue topic of ``data_dir`` and set aside each message that does not decode, with the reason."""
+    run = IngestRun(spark, run_folder)
+    messages = staging.message_stream(spark, data_dir, file_pattern="revenue_messages.parquet")
+    staging.run_quarantine(messages, run.quarantine, f"{run.checkpoint}-quarantine")
+    return staging.read_quarantine(spark, run.quarantine)
+
+
 def latest_upload(revenue: DataFrame) -> _dt.datetime | None:
     """Modification time of the newest top-level upload, in UTC (a single aggregate value)."""
     micros = revenue.where(~F.col("source_file").contains("/")).agg(F.unix_micros(F.max("file_modified_at"))).first()[0]

@@ -32,10 +32,13 @@ def guarded_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_facts(
-    spark: SparkSession, data_dir: str, handsets: str = "rows_with_count", crm_attributes: bool = True, weekly: bool = True
+    spark: SparkSession, data_dir: str, handsets: str = "rows_with_count", crm_attributes: bool = True, weekly: bool = True, os_fields: bool = True
 ) -> DataFrame:
-    """Enriched revenue facts from the raw tables of ``data_dir`` (see ``enrich.enriched_facts``)."""
+    """Enriched revenue facts from the raw tables of ``data_dir`` (see ``enrich.enriched_facts``).
+
+    Without ``os_fields`` the missing OS fields of handsets are not filled.
+    """
     crm = clean_crm(spark, data_dir) if crm_attributes else None
-    # Imputation keeps one row per handset row, so counting handsets needs only the raw table.
-    device = clean_device(spark, data_dir) if handsets.startswith("rows") else tables.device_records(spark, data_dir)
+    # Imputation keeps every handset row and changes its OS fields only.
+    device = clean_device(spark, data_dir) if os_fields and handsets.startswith("rows") else tables.device_records(spark, data_dir)
     return enrich.enriched_facts(tables.weekly_revenue(spark, data_dir), device, crm, handsets, crm_attributes, weekly)

@@ -76,7 +76,7 @@ def report(spark: SparkSession, data_dir: str, name: str, as_of: _dt.date | str
     """One report view computed from the raw tables of ``data_dir``."""
     handsets, crm_attributes = reports.NEEDS[name]
     weekly = name not in reports.OVERALL_VIEWS
-    facts = inputs.enriched_facts(spark, data_dir, handsets, crm_attributes, weekly)
+    facts = inputs.enriched_facts(spark, data_dir, handsets, crm_attributes, weekly, name in reports.OS_VIEWS)
     return reports.report_view(name, facts, inputs.DATASET_AS_OF if as_of is None else as_of)
 
 

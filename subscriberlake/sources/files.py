@@ -34,21 +34,30 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Quoted text may hold line breaks, so one task reads a whole exported file; this bounds the file.
+EXPORT_FILE_ROWS = 2_000_000
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV.  With a schema, a file whose header names other columns is rejected."""
-    reader = spark.read.option("header", True).options(**CSV_READ_OPTIONS)
+    """Read headed CSV, line breaks in quoted text included.  With a schema, a file whose header names other columns is rejected."""
+    reader = spark.read.option("header", True).option("multiLine", True).options(**CSV_READ_OPTIONS)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
 
 
+def _file_name():
+    """Name of a row's file as stored; the file metadata holds it percent-encoded, with a plain '+'."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def csv_scan_stamped(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headed CSV rows with ``source_file`` and ``file_modified_at`` from the file metadata."""
+    """Headed CSV rows with ``source_file`` and ``file_modified_at`` (to the second) from the file metadata."""
     df = csv_scan(spark, path, schema)
     return df.select(
         *schema.fieldNames(),
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        _file_name().alias("source_file"),
+        F.date_trunc("second", F.col("_metadata.file_modification_time")).alias("file_modified_at"),
     )
 
 
@@ -73,7 +82,7 @@ def recent_rows(stamped: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
 
 
 def recent_files_scan(spark: SparkSession, landing: str, as_of: _dt.datetime | str, schema: T.StructType) -> DataFrame:
-    """Rows of the top-level CSV files in ``landing`` modified in the day up to ``as_of``.
+    """Rows of the top-level files in ``landing``, whatever their ending, modified in the day up to ``as_of``.
 
     Files are pruned by modification time while listing (``modifiedAfter``
     is exclusive, so the window is widened by a second), then filtered
@@ -94,17 +103,18 @@ def recent_files_scan(spark: SparkSession, landing: str, as_of: _dt.datetime | s
         .option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
         .option("modifiedBefore", before.strftime("%Y-%m-%dT%H:%M:%S"))
         .option("timeZone", "UTC")
-        .csv(f"{landing.rstrip('/')}/*.csv")
+        .csv(landing)
     )
     stamped = df.select(
         *schema.fieldNames(),
-        F.col("_metadata.file_name").alias("source_file"),
+        _file_name().alias("source_file"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
     )
     return recent_rows(stamped, as_of)
 
 
 def csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
-    """Write headed, quoted CSV in parallel; one part file only when asked."""
+    """Write headed, quoted CSV in parallel, in files of bounded length; one part file only when asked."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).options(**CSV_TEXT_OPTIONS).csv(path)
+    most = 0 if single_file else EXPORT_FILE_ROWS
+    out.write.mode(mode).option("header", True).option("maxRecordsPerFile", most).options(**CSV_TEXT_OPTIONS).csv(path)

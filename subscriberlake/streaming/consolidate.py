@@ -34,3 +34,20 @@ def consolidate(staged: DataFrame) -> DataFrame:
     from ..schemas import STAGED_COLUMNS
 
     return agg.select(*STAGED_COLUMNS)
+
+
+def consolidation_changes(before: DataFrame, after: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """What an ingest run changed: every consolidated row with its revenue before and after.
+
+    ``new_rows`` are the rows that the run staged.  ``revenue_before`` is NULL for
+    a row that did not exist; ``new_staged_rows`` is 0 for a row that the run did not touch.
+    """
+    old = before.select(*KEYS, F.col("revenue_usd").alias("revenue_before"))
+    new = new_rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("new_staged_rows"))
+    changes = after.select(*KEYS, "revenue_usd").alias("now")
+    for name, side in (("old", old), ("new", new)):
+        same = [F.col(f"now.{k}").eqNullSafe(F.col(f"{name}.{k}")) for k in KEYS]
+        changes = changes.join(side.alias(name), same, "left")
+    return changes.select(
+        *[f"now.{k}" for k in KEYS], "revenue_before", "now.revenue_usd", F.coalesce("new_staged_rows", F.lit(0)).cast("long").alias("new_staged_rows")
+    )

@@ -39,33 +39,58 @@ def parse_value(value: F.Column) -> F.Column:
     return F.from_json(value, MESSAGE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
-def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
-    """Typed events with the message columns in ``keep``; undecodable messages are dropped."""
+def _parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Columns ``keep``, the event's fields, and ``_complete``, whether the message is a valid event."""
     value = F.col("value").cast("string")
-    # The JSON reader would turn any key into text and stop at the end of the first
-    # object.  Text after that end breaks at least one of these two enclosures.
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}")))
-    text_key = F.schema_of_variant(F.try_variant_get(listed, "$[0].msisdn", "variant")) == "STRING"
-    parsed = messages.select(*keep, F.when(held.isNotNull() & text_key, parse_value(value)).alias("m"))
+    # The JSON reader would turn any key into text and stop at the end of the first object.
+    text_key = F.schema_of_variant(F.try_variant_get(_listed(value), "$[0].msisdn", "variant")) == "STRING"
+    parsed = messages.select(*keep, F.when(_is_one_value(value) & text_key, parse_value(value)).alias("m"))
     revenue_text = F.col("m.revenue_usd")
-    revenue = F.when(revenue_text.rlike(DECIMAL_NUMBER), revenue_text.try_cast("double"))
-    ts = parse_utc_seconds(F.col("m.timestamp"))
-    decoded = parsed.select(
+    events = parsed.select(
         *keep,
         F.col("m.msisdn").alias("msisdn"),
         F.col("m.week_number").alias("week_number"),
-        revenue.alias("revenue_usd"),
-        ts.alias("timestamp"),
-        F.col(f"m.{CORRUPT}").alias(CORRUPT),
-        F.col("m").isNull().alias("_null_value"),
+        F.when(revenue_text.rlike(DECIMAL_NUMBER), revenue_text.try_cast("double")).alias("revenue_usd"),
+        parse_utc_seconds(F.col("m.timestamp")).alias("timestamp"),
+        (F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull()).alias("_complete"),
     )
-    complete = (
-        ~F.col("_null_value")
-        & F.col(CORRUPT).isNull()
-        & F.col("msisdn").isNotNull()
-        & F.col("week_number").isNotNull()
-        & F.col("revenue_usd").isNotNull()
-        & F.col("timestamp").isNotNull()
+    for c in EVENT_COLUMNS:
+        events = events.withColumn("_complete", F.col("_complete") & F.col(c).isNotNull())
+    return events
+
+
+def _listed(value: F.Column) -> F.Column:
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def _is_one_value(value: F.Column) -> F.Column:
+    """Whether the text is one JSON value; text after its end breaks at least one of two enclosures."""
+    return _listed(value).isNotNull() & F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull()
+
+
+def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
+    """Typed events with the message columns in ``keep``; undecodable messages are dropped."""
+    return _parsed(messages, keep).where("_complete").select(*keep, *EVENT_COLUMNS)
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """The messages that ``decode_events`` drops, unchanged, each with the first ``reason`` that applies.
+
+    'empty': no value, or white space only; 'malformed': not one complete JSON
+    object; 'missing_field': a field of the event is absent or null;
+    'bad_value': a field has another type or format.
+    """
+    columns = ["topic_partition", "msg_offset", "published_at", "value"]
+    value = F.col("value").cast("string")
+    is_object = F.schema_of_variant(F.try_variant_get(_listed(value), "$[0]", "variant")).startswith("OBJECT")
+    missing = F.lit(False)
+    for c in EVENT_COLUMNS:
+        field = F.try_variant_get(_listed(value), f"$[0].{c}", "variant")
+        missing |= field.isNull() | F.is_variant_null(field)
+    reason = (
+        F.when(value.isNull() | value.rlike(r"\A\s*\z"), "empty")
+        .when(~(_is_one_value(value) & F.coalesce(is_object, F.lit(False))), "malformed")
+        .when(missing, "missing_field")
+        .otherwise("bad_value")
     )
-    return decoded.where(complete).select(*keep, *EVENT_COLUMNS)
+    return _parsed(messages, tuple(columns)).where("NOT _complete").select(*columns, reason.alias("reason"))

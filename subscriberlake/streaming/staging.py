@@ -13,11 +13,12 @@ drains what is available and stops (``availableNow``); write errors fail it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.money import round4
-from ..schemas import CRM_ATTRIBUTES, REVENUE_MESSAGES, STAGED_COLUMNS
-from .decode import decode_events
+from ..schemas import CRM_ATTRIBUTES, REVENUE_MESSAGES, STAGED, STAGED_COLUMNS
+from .decode import decode_events, rejected_messages
 
 DEVICE_ATTRIBUTES = ["imei_tac", "brand_name", "model_name", "os_name", "os_vendor"]
 
@@ -79,16 +80,36 @@ def start_staging(messages: DataFrame, clean_crm: DataFrame, clean_device: DataF
     )
 
 
+def run_quarantine(messages: DataFrame, quarantine: str, checkpoint: str) -> None:
+    """Append the messages that do not decode to the quarantine table, with the reason, until none are left."""
+    query = (
+        rejected_messages(messages)
+        .writeStream.foreachBatch(_write_batch(quarantine))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def run_staging(messages: DataFrame, clean_crm: DataFrame, clean_device: DataFrame, staging: str, checkpoint: str) -> None:
     """Run the staging query to completion; a failed batch raises."""
     query = start_staging(messages, clean_crm, clean_device, staging, checkpoint)
     query.awaitTermination()
 
 
-def read_staging(spark: SparkSession, staging: str) -> DataFrame:
-    """All staged rows so far, across micro-batches and runs."""
-    from ..schemas import STAGED
-    from pyspark.sql import types as T
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """All rejected messages so far, with the reason."""
+    schema = T.StructType([*REVENUE_MESSAGES.fields, T.StructField("reason", T.StringType()), T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(quarantine).drop("batch_id")
+
 
+def read_staging(spark: SparkSession, staging: str, after_batch: int = -1) -> DataFrame:
+    """All staged rows so far, across micro-batches and runs, or only those of batches after ``after_batch``."""
     schema = T.StructType(list(STAGED.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(staging).select(*STAGED_COLUMNS)
+    return spark.read.schema(schema).parquet(staging).where(F.col("batch_id") > after_batch).select(*STAGED_COLUMNS)
+
+
+def last_batch(spark: SparkSession, staging: str) -> int:
+    """Number of the newest staged micro-batch, read from the folder names."""
+    return spark.read.parquet(staging).agg(F.max("batch_id")).first()[0]

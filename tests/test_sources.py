@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriberlake import schemas
-from subscriberlake.sources import documents, files, store, topic
-from subscriberlake.plans import ingest
+from subscriberlake.operators import impute, survivorship
+from subscriberlake.sources import documents, files, store, tables, topic
+from subscriberlake.plans import cleaning, ingest
 
 from .helpers import assert_same_rows
 
@@ -23,10 +24,11 @@ ODD_ROWS = [
 
 
 def test_csv_round_trip_keeps_text(spark, scratch):
-    df = spark.createDataFrame(ODD_ROWS[:4], schemas.CRM)
+    breaks = [(text, text, 1, "", text, None) for text in ("a\r\nb", "\n", "\r", 'a\\"b,', "\\", '"', ",", "#x")]
+    df = spark.createDataFrame(ODD_ROWS + breaks, schemas.CRM)
     files.csv_export(df, f"{scratch}/out")
     back = files.csv_scan(spark, f"{scratch}/out", schemas.CRM)
-    assert_same_rows([tuple(r) for r in back.collect()], ODD_ROWS[:4], "csv")
+    assert_same_rows([tuple(r) for r in back.collect()], ODD_ROWS + breaks, "csv")
 
 
 def test_csv_header_mismatch_is_rejected(spark, scratch):
@@ -46,6 +48,8 @@ def test_recent_files_scan_reads_top_level_files_by_time(spark, scratch):
         "rev_w23.csv": as_of - dt.timedelta(hours=1),
         "rev_w22.csv": as_of - dt.timedelta(days=3),
         "rev_edge.csv": as_of - dt.timedelta(days=1),
+        "REV_W24.CSV": as_of,
+        "late+ upload%20": as_of - dt.timedelta(hours=3),
         "backfill/rev_w23.csv": as_of - dt.timedelta(hours=2),
     }
     for name, when in layout.items():
@@ -53,10 +57,21 @@ def test_recent_files_scan_reads_top_level_files_by_time(spark, scratch):
             fh.write("msisdn,week_number,revenue_usd\nk,23,1.25\n")
         os.utime(f"{landing}/{name}", (when.timestamp(), when.timestamp()))
     rows = files.recent_files_scan(spark, landing, as_of, schemas.REVENUE_FILE).collect()
-    assert sorted(r["source_file"] for r in rows) == ["rev_edge.csv", "rev_w23.csv"]
+    assert sorted(r["source_file"] for r in rows) == ["REV_W24.CSV", "late+ upload%20", "rev_edge.csv", "rev_w23.csv"]
     assert all(r["timestamp"].microsecond == 0 for r in rows)
 
 
+def test_cleaning_raw_extracts_equals_cleaning_the_tables(spark, sf0001, scratch):
+    crm, device = tables.crm_records(spark, sf0001), tables.device_records(spark, sf0001)
+    files.csv_export(crm, f"{scratch}/crm")
+    files.csv_export(device, f"{scratch}/device")
+    both = cleaning.clean_extracts(spark, f"{scratch}/crm", f"{scratch}/device", f"{scratch}/clean")
+    for name, expected in (("crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE)), ("device", impute.impute_os_guarded(device))):
+        rows = both.where(F.col("dataset") == name).select(*expected.columns).collect()
+        assert_same_rows([tuple(r) for r in rows], [tuple(r) for r in expected.collect()], name)
+        assert files.csv_scan(spark, f"{scratch}/clean/{name}_null_counts").count() == 6
+
+
 def test_documents_round_trip(spark, scratch):
     df = spark.createDataFrame(ODD_ROWS, schemas.CRM)
     path = f"{scratch}/collection"

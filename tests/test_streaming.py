@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from subscriberlake import schemas
 from subscriberlake.operators import impute, survivorship
+from subscriberlake.plans import ingest
 from subscriberlake.plans.ingest import IngestRun
 from subscriberlake.sources import tables
 from subscriberlake.streaming import consolidate, decode, staging
@@ -163,3 +164,61 @@ def test_uploads_flow_end_to_end(spark, sf001):
     batch = consolidate.consolidate(staging.enrich_events(events, clean_crm, clean_device))
     assert published.count() > 0
     assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()], "uploads flow")
+
+
+def test_every_message_is_decoded_or_set_aside(spark, sf001):
+    messages = tables.revenue_messages(spark, sf001)
+    decoded = decode.decode_events(messages).select("topic_partition", "msg_offset")
+    rejected = ingest.rejected_revenue_messages(spark, sf001)
+    both = decoded.union(rejected.select("topic_partition", "msg_offset"))
+    assert_same_rows([tuple(r) for r in both.collect()], [tuple(r) for r in messages.select("topic_partition", "msg_offset").collect()])
+
+
+def test_reasons_of_rejection(spark, scratch):
+    # Made-up messages for the test.
+    good = '{"msisdn":"k","week_number":1,"revenue_usd":2,"timestamp":"2024-01-08 10:00:00"}'
+    cases = {
+        None: "empty",
+        " \n\t": "empty",
+        good[:-1]: "malformed",
+        good + good: "malformed",
+        good + "," + good: "malformed",
+        "[" + good + "]": "malformed",
+        '"text"': "malformed",
+        "null": "malformed",
+        "{}": "missing_field",
+        good.replace('"k"', "null"): "missing_field",
+        good.replace("msisdn", "MSISDN"): "missing_field",
+        good.replace('"k"', "7"): "bad_value",
+        good.replace(":1,", ':"1",'): "bad_value",
+        good.replace(" 10:", "T10:"): "bad_value",
+    }
+    when = dt.datetime(2024, 1, 8)
+    rows = [(0, i, when, value) for i, value in enumerate([*cases, good])]
+    spark.createDataFrame(rows, schemas.REVENUE_MESSAGES).write.parquet(f"{scratch}/topic")
+    for _ in range(2):  # the second run finds nothing new
+        staging.run_quarantine(staging.message_stream(spark, f"{scratch}/topic"), f"{scratch}/rejected", f"{scratch}/checkpoint")
+    found = staging.read_quarantine(spark, f"{scratch}/rejected").select("value", "reason").collect()
+    assert len(found) == len(cases) and {r["value"]: r["reason"] for r in found} == cases
+
+
+def test_continued_ingest_takes_only_new_messages(spark, scratch, sf0001):
+    crm, device = tables.crm_records(spark, sf0001), tables.device_records(spark, sf0001)
+    when = dt.datetime(2024, 1, 8)
+
+    def land(offset, *keys):
+        value = '{"msisdn":"%s","week_number":1,"revenue_usd":2,"timestamp":"2024-01-08 10:00:00"}'
+        rows = [(0, offset + i, when, value % key) for i, key in enumerate(keys)]
+        spark.createDataFrame(rows, schemas.REVENUE_MESSAGES).write.mode("append").parquet(f"{scratch}/topic")
+
+    def continued():
+        rows = IngestRun(spark, f"{scratch}/run").continue_with(staging.message_stream(spark, f"{scratch}/topic"), crm, device).collect()
+        return sorted((r["msisdn"], r["revenue_before"], r["revenue_usd"], r["new_staged_rows"]) for r in rows)
+
+    land(0, "made-up a", "made-up b")
+    first = IngestRun(spark, f"{scratch}/run")
+    first.stream(staging.message_stream(spark, f"{scratch}/topic"), crm, device)
+    first.consolidate()
+    land(2, "made-up b", "made-up c")
+    assert continued() == [("made-up a", 2.0, 2.0, 0), ("made-up b", 2.0, 4.0, 1), ("made-up c", None, 2.0, 1)]
+    assert continued() == [("made-up a", 2.0, 2.0, 0), ("made-up b", 4.0, 4.0, 0), ("made-up c", 2.0, 2.0, 0)]
