@@ -49,7 +49,7 @@ def near_words(words: DataFrame, symbols: str = SYMBOLS) -> DataFrame:
 
     ``words`` has distinct non-empty values of ``word`` and their count ``n``.
     """
-    known = stored(words.select("word", "n", reduced("word", symbols).alias("reduced")).withColumn("key", F.xxhash64("reduced")), "reduced-words")
+    known = words.select("word", "n", reduced("word", symbols).alias("reduced")).withColumn("key", F.xxhash64("reduced"))
     keys = known.select("reduced", "key").distinct()
     found = keys.select("key", F.explode(one_edit_away("reduced", symbols)).alias("near_key"))
     hits = found.join(keys.select(F.col("key").alias("near_key")).distinct().hint("shuffle_hash"), "near_key").distinct()
@@ -67,7 +67,7 @@ def spelling_forms(words: DataFrame, ratio: int = 5, symbols: str = SYMBOLS) ->
     are NULL.  ``root`` follows the forms to the last one.  Words that are NULL
     or empty are left out.
     """
-    words = words.where("word <> ''").select("word", "n")
+    words = stored(words.where("word <> ''").select("word", "n"), "word-counts")
     best = near_words(words, symbols).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best"))
     is_form = -F.col("best.order") >= ratio * F.col("n")
     forms = stored(

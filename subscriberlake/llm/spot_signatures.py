@@ -13,7 +13,10 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, functions as F
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 # Very common words of English, German, French and Spanish, and punctuation marks.
 ANCHORS = tuple(
@@ -27,7 +30,9 @@ TOKEN = re.compile(r"\w+|[^\w\s]")
 CHAIN_WORDS = 2
 # A chain is written as this many hexadecimal digits.
 DIGITS = 12
-BLOCK_CHARS = 1 << 21
+# Text handled in one step, and tokens remembered at a time; both bound a task's memory.
+BLOCK_BYTES = 1 << 22
+MOST_TOKENS = 1 << 20
 
 
 class TokenNumbers(dict):
@@ -84,27 +89,38 @@ def _chains(texts: list[str], numbers: TokenNumbers, chain_words: int) -> list[s
     return [written[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
-def fingerprint(text: Column | str, anchors: tuple[str, ...] = ANCHORS, chain_words: int = CHAIN_WORDS) -> Column:
-    """The sorted distinct chains of the whole text, each as 12 hexadecimal digits, one after the other.
+def with_fingerprints(frame: DataFrame, *text_cols: str, anchors: tuple[str, ...] = ANCHORS, chain_words: int = CHAIN_WORDS) -> DataFrame:
+    """The rows of ``frame`` with each of ``text_cols`` replaced by the fingerprint of its whole text.
 
-    A chain is the next ``chain_words`` content words after an anchor or the
-    start of the text, fewer at its end; upper and lower case are the same.
-    A NULL text, an empty one and one of common words only have an empty fingerprint.
+    A fingerprint has the sorted distinct chains of the text, each as 12
+    hexadecimal digits, one after the other.  A chain is the next
+    ``chain_words`` content words after an anchor or the start of the text, fewer
+    at its end; upper and lower case are the same.  A NULL text, an empty one and
+    one of common words only have an empty fingerprint.  Texts that neighbouring
+    rows share are read once.
     """
 
-    @F.pandas_udf("string")
-    def chains(batches: pd.Series) -> pd.Series:
-        numbers, found = TokenNumbers(anchors), []
-        block, size = [], 0
-        for one in batches:
-            block.append(one)
-            size += len(one)
-            if size >= BLOCK_CHARS:
-                found += _chains(block, numbers, chain_words)
-                block, size = [], 0
-        return pd.Series(found + (_chains(block, numbers, chain_words) if block else []), dtype=object)
-
-    return chains(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")))
+    names = frame.columns
+
+    def mark(batches):
+        numbers = TokenNumbers(anchors)
+        for batch in batches:
+            sizes = sum(pc.fill_null(pc.binary_length(batch.column(c)), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in text_cols)
+            blocks = np.cumsum(sizes) // BLOCK_BYTES
+            stops = [*(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip([0, *stops], stops):
+                rows = batch.slice(start, stop - start)
+                if len(numbers) > MOST_TOKENS:
+                    numbers = TokenNumbers(anchors)
+                columns = {c: [text or "" for text in rows.column(c).to_pylist()] for c in text_cols}
+                distinct = list(dict.fromkeys(text for own in columns.values() for text in own))
+                marks = dict(zip(distinct, _chains(distinct, numbers, chain_words)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([marks[t] for t in columns[c]], pa.string()) if c in columns else rows.column(c) for c in names], names
+                )
+
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in text_cols else f.dataType) for f in frame.schema])
+    return frame.mapInArrow(mark, schema)
 
 
 def likeness(one: Column | str, other: Column | str, least: float = 0.0) -> Column:

@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..functions.time import format_utc_seconds, iso_week, parse_utc_seconds
+from ..functions.time import format_utc_seconds, parse_utc_seconds
 from ..schemas import STAGED_COLUMNS
 from ..session import work_dir
 from ..sources import files, tables, topic
-from ..sources.store import TableStore, new_version_id
+from ..sources.store import TableStore, new_version_id, remove
 from ..streaming import consolidate as consolidation
 from ..streaming import decode, staging
 from . import inputs
@@ -42,38 +42,63 @@ class IngestRun:
         self.archive = f"{self.root}/archive"
         self.outbox = f"{self.root}/outbox"
         self.quarantine = f"{self.root}/quarantine"
-
-    def _kept(self, name: str, df: DataFrame) -> DataFrame:
-        """``df`` as first stored by this run; storage decides, so a later session finds it too."""
-        return self.store.read(name) if self.store.exists(name) else self.store.replace(name, df)
+        self.batches: list[int] = []  # micro-batches that this object has staged and not yet merged
 
     def static_tables(self, crm: DataFrame, device: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Clean the CRM (lifecycle rules) and devices (guarded imputation) once and store them for the stream.
+        """Clean the CRM (lifecycle rules) and devices (guarded imputation) as they are now and store them for this run's stream.
 
         Micro-batches join plain tables, so adaptive execution can split a
         subscriber who sends much of a batch over several tasks.
         """
         from ..operators import impute, survivorship
 
-        clean_crm = self._kept("clean_crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE))
-        clean_device = self._kept("clean_device", impute.impute_os_guarded(device))
+        clean_crm = self.store.replace("clean_crm", survivorship.clean_crm(crm, survivorship.LIFECYCLE))
+        clean_device = self.store.replace("clean_device", impute.impute_os_guarded(device))
         return clean_crm, clean_device
 
     def stream(self, messages: DataFrame, crm: DataFrame, device: DataFrame) -> None:
         clean_crm, clean_device = self.static_tables(crm, device)
-        staging.run_staging(messages, clean_crm, clean_device, self.staging, self.checkpoint)
+        self.batches += staging.run_staging(messages, clean_crm, clean_device, self.staging, self.checkpoint)
+
+    def _staged_batches(self) -> DataFrame:
+        """Staged rows with their ``batch_id``: the merged ones, and those of later micro-batches.
+
+        A micro-batch that is repeated after it was merged is not read again.
+        """
+        if not self.store.exists("merged_staging"):
+            return staging.read_staging(self.spark, self.staging)
+        merged = self.store.read("merged_staging")
+        last = merged.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        return merged.unionByName(staging.read_staging(self.spark, self.staging).where(F.col("batch_id") > last))
 
     def staged(self) -> DataFrame:
-        return staging.read_staging(self.spark, self.staging)
+        """All staged rows so far, across micro-batches and runs."""
+        return self._staged_batches().select(*STAGED_COLUMNS)
 
     def consolidate(self) -> DataFrame:
         return self.store.replace("consolidated_revenue", consolidation.consolidate(self.staged()))
 
     def continue_with(self, messages: DataFrame, crm: DataFrame, device: DataFrame) -> DataFrame:
         """Take the messages that arrived since this folder's last run, rebuild the consolidated table and return what changed."""
-        before, seen = self.store.read("consolidated_revenue"), staging.last_batch(self.spark, self.staging)
+        before = self.store.read("consolidated_revenue")
+        seen = self._staged_batches().agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
         self.stream(messages, crm, device)
-        return consolidation.consolidation_changes(before, self.consolidate(), staging.read_staging(self.spark, self.staging, seen))
+        return consolidation.consolidation_changes(before, self.consolidate(), self._staged_batches().where(F.col("batch_id") > seen))
+
+    def tidy(self, versions: int = 2) -> None:
+        """Merge all staged rows into files of good size and drop outdated table versions; no row changes.
+
+        Micro-batch folders and versions go only if this object wrote them.  The
+        newest ``versions`` of each table stay, and so does any that a reader
+        holds (see ``TableStore.held``).
+        """
+        self.store.replace("merged_staging", self._staged_batches().hint("rebalance"))
+        for batch_id in self.batches:
+            remove(self.spark, staging.batch_path(self.staging, batch_id))
+        self.batches.clear()
+        self.store.prune("merged_staging", 1)
+        for name in ("consolidated_revenue", "clean_crm", "clean_device"):
+            self.store.prune(name, versions)
 
     def archive_week(
         self,
@@ -82,23 +107,25 @@ class IngestRun:
         run_time: _dt.datetime | None = None,
         older_than_weeks: int | None = None,
     ) -> DataFrame:
-        """Rows of ``week`` (or of every week at least ``older_than_weeks`` old at ``run_time``).
+        """Rows of ``week``, or of every week more than ``older_than_weeks`` old at ``run_time``, with its ``week_start``.
 
-        Written as headed CSV under ``archive/<run time>/week_number=<week>``;
+        Written as headed CSV under ``archive/<run time>``, split by week (and year);
         nothing is written when no row qualifies, and nothing is deleted.
         """
-        from ..operators.filters import filter_weeks_older_than
+        from ..operators.filters import expired_weeks
 
+        when = run_time or _dt.datetime.now(_dt.timezone.utc)
+        parts = ["week_number"]
         if older_than_weeks is not None:
-            when = (run_time or _dt.datetime.now(_dt.timezone.utc)).date()
-            rows = filter_weeks_older_than(consolidated, older_than_weeks, when).select(*STAGED_COLUMNS)
+            rows = expired_weeks(consolidated, older_than_weeks, when.date()).select(*STAGED_COLUMNS, "week_start")
+            parts = ["year", "week_number"]
         else:
             rows = consolidated.where(F.col("week_number") == F.lit(week)).select(*STAGED_COLUMNS)
         if not rows.isEmpty():
-            stamp = (run_time or _dt.datetime.now(_dt.timezone.utc)).strftime("%Y%m%dT%H%M%SZ")
-            rows.write.mode("errorifexists").partitionBy("week_number").option("header", True).options(
-                **files.CSV_TEXT_OPTIONS
-            ).csv(f"{self.archive}/{stamp}")
+            written = rows.withColumn("year", F.year(F.date_add("week_start", 3))) if "year" in parts else rows
+            written.write.mode("errorifexists").partitionBy(*parts).option("header", True).options(**files.CSV_TEXT_OPTIONS).csv(
+                f"{self.archive}/{when.strftime('%Y%m%dT%H%M%SZ')}"
+            )
         return rows
 
 
@@ -143,6 +170,18 @@ def archive_old_weeks(spark: SparkSession, data_dir: str, week: int = ARCHIVE_WE
     return run.archive_week(run.consolidate(), week)
 
 
+# The day as of which expired weeks are archived, and the weeks that stay.
+EXPIRY_DAY = _dt.datetime(2025, 1, 15, tzinfo=_dt.timezone.utc)
+KEPT_WEEKS = 10
+
+
+def archive_expired_weeks(spark: SparkSession, data_dir: str, as_of: _dt.datetime = EXPIRY_DAY, weeks: int = KEPT_WEEKS) -> DataFrame:
+    """Ingest, consolidate, and archive as CSV every week that began more than ``weeks`` weeks before the week of ``as_of``."""
+    run = IngestRun(spark)
+    run.stream(*_stream_inputs(spark, data_dir))
+    return run.archive_week(run.consolidate(), None, as_of, weeks)
+
+
 def decode_revenue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed revenue events decoded from the raw messages of ``data_dir`` (batch)."""
     return decode.decode_events(tables.revenue_messages(spark, data_dir))
@@ -156,10 +195,24 @@ def rejected_revenue_messages(spark: SparkSession, data_dir: str, run_folder: st
     return staging.read_quarantine(spark, run.quarantine)
 
 
+def _upload_time(uploads: DataFrame, *order: Column) -> _dt.datetime | None:
+    """The first ``file_modified_at`` of ``uploads`` in the given order, in UTC."""
+    first = uploads.orderBy(*order).select(F.unix_micros("file_modified_at")).first()
+    return None if first is None else _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=first[0])
+
+
+def _top_level(revenue: DataFrame) -> DataFrame:
+    return revenue.where(~F.col("source_file").contains("/"))
+
+
 def latest_upload(revenue: DataFrame) -> _dt.datetime | None:
-    """Modification time of the newest top-level upload, in UTC (a single aggregate value)."""
-    micros = revenue.where(~F.col("source_file").contains("/")).agg(F.unix_micros(F.max("file_modified_at"))).first()[0]
-    return None if micros is None else _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+    """Modification time of the newest top-level upload."""
+    return _upload_time(_top_level(revenue), F.desc("file_modified_at"))
+
+
+def latest_full_upload(revenue: DataFrame) -> _dt.datetime | None:
+    """Modification time that most rows of top-level uploads share (the latest on ties): a whole week's upload, not a few late rows."""
+    return _upload_time(_top_level(revenue).groupBy("file_modified_at").count(), F.desc("count"), F.desc("file_modified_at"))
 
 
 def _as_utc(value: _dt.datetime) -> _dt.datetime:
@@ -177,7 +230,7 @@ def recent_files_scan(spark: SparkSession, data_dir: str, as_of: _dt.datetime |
     return files.recent_rows(revenue, as_of)
 
 
-def publish_rows(recent: DataFrame, week: int) -> DataFrame:
+def publish_rows(recent: DataFrame, week: int | None) -> DataFrame:
     """The rows of one week as they are published: msisdn, week_number, revenue_usd, timestamp."""
     return recent.where(F.col("week_number") == F.lit(week)).select("msisdn", "week_number", "revenue_usd", "timestamp")
 
@@ -191,25 +244,22 @@ def publish_week(
 ) -> DataFrame:
     """Publish one week of recently landed revenue rows as JSON messages; return the messages read back.
 
-    With ``as_of`` given, ``week`` defaults to the ISO week of ``as_of``'s
-    date.  With neither given, the job runs as of the newest upload and
-    publishes the latest week found in the files of that day.  Messages go to
+    ``as_of`` defaults to the time of the latest full upload, and ``week`` to the
+    greatest week in the files of the day up to ``as_of``, since a week's files
+    land after it ends.  Messages go to
     ``outbox`` (a text folder; a fresh one by default).  The number sent is
     kept on the result as ``published_count``.
     """
     revenue = tables.weekly_revenue(spark, data_dir)
-    latest_week = as_of is None and week is None
     if as_of is None:
-        as_of = latest_upload(revenue) or _dt.datetime.now(_dt.timezone.utc)
+        as_of = latest_full_upload(revenue) or _dt.datetime.now(_dt.timezone.utc)
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
     as_of = _as_utc(as_of)
     recent = files.recent_rows(revenue, as_of)
-    if latest_week:
-        week = recent.agg(F.max("week_number").alias("w")).first()["w"]
-    elif week is None:
-        week = iso_week(as_of.date())
-    rows = publish_rows(recent, week if week is not None else -1)
+    if week is None:
+        week = recent.agg(F.max("week_number")).first()[0]
+    rows = publish_rows(recent, week)
     outbox = outbox or IngestRun(spark).outbox
     wire = rows.select("msisdn", "week_number", "revenue_usd", format_utc_seconds(F.col("timestamp")).alias("timestamp"))
     sent = topic.publish(wire, path=outbox)

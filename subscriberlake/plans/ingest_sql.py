@@ -1,16 +1,22 @@
-"""Reference SQL (DuckDB dialect) for the landing-file queries, run as of the newest top-level upload."""
+"""Reference SQL (DuckDB dialect) for the landing-file queries."""
 
-_RECENT = """WITH as_of AS (SELECT max(file_modified_at) AS t FROM weekly_revenue WHERE source_file NOT LIKE '%/%'),
+
+def _recent(as_of: str) -> str:
+    return f"""WITH as_of AS ({as_of}),
 recent AS (
   SELECT msisdn, week_number, revenue_usd, source_file, date_trunc('second', file_modified_at) AS timestamp
   FROM weekly_revenue, as_of
   WHERE source_file NOT LIKE '%/%' AND file_modified_at >= as_of.t - INTERVAL 1 DAY AND file_modified_at <= as_of.t
 )"""
 
-RECENT_FILES_SCAN_SQL = _RECENT + "\nSELECT * FROM recent"
+
+RECENT_FILES_SCAN_SQL = _recent("SELECT max(file_modified_at) AS t FROM weekly_revenue WHERE source_file NOT LIKE '%/%'") + "\nSELECT * FROM recent"
 
 PUBLISH_WEEK_SQL = (
-    _RECENT
+    _recent(
+        """SELECT file_modified_at AS t FROM weekly_revenue WHERE source_file NOT LIKE '%/%'
+  GROUP BY t ORDER BY count(*) DESC, t DESC LIMIT 1"""
+    )
     + """
 SELECT msisdn, week_number, revenue_usd, timestamp FROM recent
 WHERE week_number = (SELECT max(week_number) FROM recent)"""

@@ -101,10 +101,10 @@ TOTAL_CUSTOMERS_OVERALL_SQL = _over_enriched(
 FROM enriched"""
 )
 TOTAL_CUSTOMERS_WEEK_WISE_SQL = _over_enriched(
-    """SELECT t.week_number, t.total_customers, a.total_active_customers FROM
-  (SELECT week_number, count(DISTINCT msisdn) AS total_customers FROM enriched GROUP BY week_number) t
-  LEFT JOIN (SELECT week_number, count(DISTINCT msisdn) AS total_active_customers FROM enriched
-             WHERE system_status = 'ACTIVE' GROUP BY week_number) a ON t.week_number = a.week_number"""
+    """SELECT week_number, count(DISTINCT msisdn) AS total_customers,
+  CASE WHEN week_number IS NOT NULL AND bool_or(system_status = 'ACTIVE')
+       THEN count(DISTINCT msisdn) FILTER (system_status = 'ACTIVE') END AS total_active_customers
+FROM enriched GROUP BY week_number"""
 )
 TOTAL_DEVICES_OVERALL_SQL = _over_enriched(
     """SELECT count(DISTINCT (msisdn, imei_tac)) FILTER (WHERE msisdn IS NOT NULL) AS total_devices_overall,
@@ -112,12 +112,10 @@ TOTAL_DEVICES_OVERALL_SQL = _over_enriched(
 FROM enriched WHERE imei_tac IS NOT NULL"""
 )
 TOTAL_DEVICES_WEEK_WISE_SQL = _over_enriched(
-    """SELECT t.week_number, t.total_devices, a.total_active_devices FROM
-  (SELECT week_number, count(DISTINCT (msisdn, imei_tac)) FILTER (WHERE msisdn IS NOT NULL) AS total_devices
-   FROM enriched WHERE imei_tac IS NOT NULL GROUP BY week_number) t
-  LEFT JOIN (SELECT week_number, count(DISTINCT (msisdn, imei_tac)) AS total_active_devices FROM enriched
-             WHERE imei_tac IS NOT NULL AND msisdn IS NOT NULL AND system_status = 'ACTIVE' GROUP BY week_number) a
-  ON t.week_number = a.week_number"""
+    """SELECT week_number, count(DISTINCT (msisdn, imei_tac)) FILTER (msisdn IS NOT NULL) AS total_devices,
+  CASE WHEN week_number IS NOT NULL AND bool_or(system_status = 'ACTIVE')
+       THEN count(DISTINCT (msisdn, imei_tac)) FILTER (system_status = 'ACTIVE') END AS total_active_devices
+FROM enriched WHERE imei_tac IS NOT NULL GROUP BY week_number"""
 )
 
 

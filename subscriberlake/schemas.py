@@ -44,6 +44,15 @@ REVENUE_FILE = T.StructType(
     ]
 )
 
+# Revenue landing files held in a table: one row per CSV object.
+LANDING_FILES = T.StructType(
+    [
+        T.StructField("object_key", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 REVENUE_MESSAGES = T.StructType(
     [
         T.StructField("topic_partition", T.IntegerType()),

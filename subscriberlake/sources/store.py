@@ -2,16 +2,20 @@
 
 ``replace`` writes a complete new version into a fresh folder and only then
 records it in the table's version log, so readers never see a half-written
-table and a table is never overwritten while a query reads it.  Older
-versions stay on storage until an operator removes them.
+table and a table is never overwritten while a query reads it.  ``prune``
+removes old versions that the same store object wrote, except those that a
+reader holds.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
 
@@ -22,6 +26,12 @@ def new_version_id() -> str:
     return f"v{now}-{uuid.uuid4().hex[:8]}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written, in whatever storage it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class TableStore:
     """Named, versioned tables in ``root`` (a shared folder)."""
 
@@ -30,6 +40,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
+        self.written: list[tuple[str, str]] = []  # versions that this object has written, oldest first
 
     @classmethod
     def in_work_dir(cls, spark: SparkSession, name: str = "tables") -> "TableStore":
@@ -54,19 +65,55 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        self.log(name, version)
+        self.written.append((name, version))
+        return self.read_version(name, version, df.columns, df.schema)
+
+    def log(self, name: str, version: str) -> None:
+        """Record a written version; from now on readers find it."""
         entry = self.spark.createDataFrame([(version,)], "version string")
         entry.coalesce(1).write.mode("append").json(self._log_path(name))
-        return self.read_version(name, version, df.columns, df.schema)
 
-    def current_version(self, name: str) -> str | None:
+    def logged(self, name: str) -> list[str]:
+        """All recorded versions, oldest first."""
+        return self._entries(self._log_path(name))
+
+    def _entries(self, path: str) -> list[str]:
         try:
-            log = self.spark.read.schema("version string").json(self._log_path(name))
-            row = log.agg(F.max("version").alias("v")).first()
-        except Exception as exc:  # a table that was never written has no log
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+            rows = self.spark.read.schema("version string").json(path).distinct().collect()
+        except AnalysisException as exc:  # a table that was never written has no log
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return []
             raise
-        return row["v"] if row else None
+        return sorted(row["version"] for row in rows)
+
+    def current_version(self, name: str) -> str | None:
+        return max(self.logged(name), default=None)
+
+    @contextmanager
+    def held(self, name: str) -> Iterator[DataFrame]:
+        """The current version of a table, which no ``prune`` removes before the ``with`` block ends, in any session."""
+        version = self.current_version(name)
+        hold = f"{self.root}/{name}/_holds/{uuid.uuid4().hex}"
+        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.json(hold)
+        try:
+            yield self.read_version(name, version)
+        finally:
+            remove(self.spark, hold)
+
+    def prune(self, name: str, keep: int) -> list[str]:
+        """Remove the versions of ``name`` that this object wrote, but for the ``keep`` newest and those that a reader holds.
+
+        A removed version stays in the log; it is never the newest.
+        """
+        newest = set(self.logged(name)[-keep:])
+        old = [version for table, version in self.written if table == name and version not in newest]
+        held = set(self._entries(f"{self.root}/{name}/_holds/*")) if old else set()
+        gone = [version for version in old if version not in held]
+        for version in gone:
+            remove(self.spark, self.version_path(name, version))
+            self.written.remove((name, version))
+        return gone
 
     def read_version(self, name: str, version: str, columns: list[str] | None = None, schema=None) -> DataFrame:
         reader = self.spark.read.format(self.fmt).options(**self.options)

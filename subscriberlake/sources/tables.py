@@ -11,6 +11,7 @@ RAW_SCHEMAS = {
     "device_records": schemas.DEVICE,
     "weekly_revenue": schemas.WEEKLY_REVENUE,
     "revenue_messages": schemas.REVENUE_MESSAGES,
+    "landing_files": schemas.LANDING_FILES,
 }
 
 
@@ -45,3 +46,7 @@ def weekly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "revenue_messages")
+
+
+def landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_files")

@@ -57,9 +57,15 @@ def enrich_events(events: DataFrame, clean_crm: DataFrame, clean_device: DataFra
     return joined.withColumn("revenue_usd", round4(F.col("revenue_usd"))).select(*STAGED_COLUMNS)
 
 
-def _write_batch(staging: str):
+def batch_path(staging: str, batch_id: int) -> str:
+    return f"{staging.rstrip('/')}/batch_id={batch_id}"
+
+
+def _write_batch(staging: str, written: list[int] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{staging.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(batch_path(staging, batch_id))
+        if written is not None:
+            written.append(batch_id)
 
     return write
 
@@ -69,11 +75,13 @@ def start_console(messages: DataFrame) -> StreamingQuery:
     return decode_events(messages, keep=()).writeStream.format("console").trigger(availableNow=True).start()
 
 
-def start_staging(messages: DataFrame, clean_crm: DataFrame, clean_device: DataFrame, staging: str, checkpoint: str) -> StreamingQuery:
-    """Start the decode -> enrich -> staging query; it drains available messages and stops."""
+def start_staging(
+    messages: DataFrame, clean_crm: DataFrame, clean_device: DataFrame, staging: str, checkpoint: str, written: list[int] | None = None
+) -> StreamingQuery:
+    """Start the decode -> enrich -> staging query; it drains available messages and stops.  Numbers of batches go to ``written``."""
     staged = enrich_events(decode_events(messages, keep=()), clean_crm, clean_device)
     return (
-        staged.writeStream.foreachBatch(_write_batch(staging))
+        staged.writeStream.foreachBatch(_write_batch(staging, written))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -92,10 +100,11 @@ def run_quarantine(messages: DataFrame, quarantine: str, checkpoint: str) -> Non
     query.awaitTermination()
 
 
-def run_staging(messages: DataFrame, clean_crm: DataFrame, clean_device: DataFrame, staging: str, checkpoint: str) -> None:
-    """Run the staging query to completion; a failed batch raises."""
-    query = start_staging(messages, clean_crm, clean_device, staging, checkpoint)
-    query.awaitTermination()
+def run_staging(messages: DataFrame, clean_crm: DataFrame, clean_device: DataFrame, staging: str, checkpoint: str) -> list[int]:
+    """Run the staging query to completion and return the numbers of its batches; a failed batch raises."""
+    written: list[int] = []
+    start_staging(messages, clean_crm, clean_device, staging, checkpoint, written).awaitTermination()
+    return written
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
@@ -104,12 +113,7 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return spark.read.schema(schema).parquet(quarantine).drop("batch_id")
 
 
-def read_staging(spark: SparkSession, staging: str, after_batch: int = -1) -> DataFrame:
-    """All staged rows so far, across micro-batches and runs, or only those of batches after ``after_batch``."""
+def read_staging(spark: SparkSession, staging: str) -> DataFrame:
+    """The staged rows of all micro-batches in the folder, with their ``batch_id``."""
     schema = T.StructType(list(STAGED.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(staging).where(F.col("batch_id") > after_batch).select(*STAGED_COLUMNS)
-
-
-def last_batch(spark: SparkSession, staging: str) -> int:
-    """Number of the newest staged micro-batch, read from the folder names."""
-    return spark.read.parquet(staging).agg(F.max("batch_id")).first()[0]
+    return spark.read.schema(schema).parquet(staging)

@@ -55,7 +55,7 @@ def test_empty_tables(docs):
     empty = docs.limit(0)
     assert periodic_runs.collapse_repeats(empty).count() == 0
     assert spelling.spelling_forms(spelling.word_counts(empty)).count() == 0
-    assert empty.select(spot_signatures.fingerprint("text")).count() == 0
+    assert spot_signatures.with_fingerprints(empty, "text").count() == 0
 
 
 def edits(word: str, letters: set[str]) -> set[str]:
@@ -100,8 +100,8 @@ def test_fingerprints_hold_the_chains_of_the_text(spark):
     pick = random.Random(2)
     words = ["the", "of", "der", "una", ".", "Tree", "house", "grün", "river", "x1"]
     texts = [" ".join(pick.choices(words, k=pick.randint(0, 40))) for _ in range(80)] + [None, "", "the of der", "lonely", "Lonely", "the a tree. " * 3000]
-    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    marks = [r.mark for r in frame.select("id", spot_signatures.fingerprint("text").alias("mark")).orderBy("id").collect()]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, mark string")
+    marks = [r.mark for r in spot_signatures.with_fingerprints(frame, "mark").orderBy("id").collect()]
     chains = [chains_by_scanning(t or "") for t in texts]
     assert [len(m) // spot_signatures.DIGITS for m in marks] == [len(c) for c in chains]
     pairs = spark.createDataFrame([(i, j, marks[i], marks[j]) for i in range(len(texts)) for j in range(0, len(texts), 7)], "i int, j int, a string, b string")

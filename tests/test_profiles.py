@@ -9,7 +9,7 @@ from subscriberlake.sources import tables
 
 from . import reference_rules
 from .helpers import assert_same_rows
-from .test_normalize import split_reference
+from .test_normalize import split_by_scanning
 
 ATTRS = ["gender", "year_of_birth", "system_status", "mobile_type", "value_segment"]
 
@@ -67,7 +67,7 @@ def test_pair_cardinality(spark, sf001):
     nf1 = [
         {"brand_name": r["brand_name"], "msisdn": r["msisdn"], "imei_tac": r["imei_tac"], "model_name": m, "os_name": r["os_name"], "os_vendor": r["os_vendor"]}
         for r in tables.device_records(spark, sf001).collect()
-        for m in split_reference(r["model_name"])
+        for m in split_by_scanning(r["model_name"])
     ]
     cols = normalize.PAIR_COLUMNS
     expected = []

@@ -20,10 +20,22 @@ def test_drop_incomplete_keeps_nan(spark):
     assert [r[0] for r in filters.drop_incomplete(df, ["k", "v"]).collect()] == ["a"]
 
 
-def test_weeks_older_than(spark):
-    df = spark.createDataFrame([(w,) for w in (10, 12, 13, 23)], "week_number int")
-    got = [r[0] for r in filters.filter_weeks_older_than(df, 10, dt.date(2024, 6, 7)).collect()]
-    assert got == [10, 12, 13]
+def test_expired_weeks_across_the_turn_of_the_year(spark):
+    def start_by_counting(week, day):
+        """Step back week by week from the last one that had ended."""
+        monday = day - dt.timedelta(days=day.weekday() + 7)
+        while monday.isocalendar()[1] != week:
+            monday -= dt.timedelta(weeks=1)
+        return monday
+
+    days = [dt.date(2024, 12, 29), dt.date(2024, 12, 30), dt.date(2025, 1, 1), dt.date(2025, 1, 6), dt.date(2021, 1, 4), dt.date(2027, 1, 4)]
+    rows = [(week, dt.datetime(d.year, d.month, d.day, 5)) for d in days for week in range(1, 54)]
+    df = spark.createDataFrame(rows + [(0, rows[0][1]), (54, rows[0][1]), (None, rows[0][1]), (3, None)], "week_number int, timestamp timestamp")
+    got = {(r.week_number, r.timestamp): r.week_start for r in filters.expired_weeks(df, 0, dt.date(2100, 1, 1)).collect()}
+    assert got == {(week, at): start_by_counting(week, at.date()) for week, at in rows}
+    kept = filters.expired_weeks(df, 10, dt.date(2025, 1, 15)).collect()
+    assert {r.week_start < dt.date(2024, 11, 4) for r in kept} == {True}
+    assert len(kept) == sum(start < dt.date(2024, 11, 4) for start in got.values())
 
 
 def test_null_count(spark):

@@ -125,3 +125,26 @@ def test_command_line_runner(sf0001, tmp_path):
     )
     assert run.returncode == 0, run.stderr[-2000:]
     assert any(name.endswith(".parquet") for name in os.listdir(out))
+
+
+def test_publish_week_takes_the_full_upload_not_a_late_file(spark, scratch):
+    week_end, late = dt.datetime(2024, 6, 11, 9), dt.datetime(2024, 7, 20, 9)
+    rows = [(f"k{i}", 23, 1.0, "rev_w23.csv", week_end) for i in range(5)] + [("k", 22, 1.0, "rev_w22_late.csv", week_end)]
+    rows += [("k", 28, 1.0, "rev_w28_late.csv", late), *[("k", 27, 1.0, "backfill/rev_w27.csv", late)] * 9]
+    spark.createDataFrame(rows, schemas.WEEKLY_REVENUE).write.parquet(f"{scratch}/weekly_revenue.parquet")
+    assert sorted(r.msisdn for r in ingest.publish_week(spark, scratch).collect()) == [f"k{i}" for i in range(5)]
+    assert [r.week_number for r in ingest.publish_week(spark, scratch, as_of="2024-07-20T10:00:00Z").collect()] == [28]
+
+
+def test_pruning_spares_new_versions_and_those_in_use(spark, scratch):
+    writer, reader = store.TableStore(spark, f"{scratch}/tables"), store.TableStore(spark, f"{scratch}/tables")
+    for n in range(1, 4):
+        writer.replace("t", spark.range(n))
+    with reader.held("t") as table:
+        for n in range(4, 6):
+            writer.replace("t", spark.range(n))
+        assert len(writer.prune("t", keep=1)) == 3  # of five, the newest and the one in use stay
+        assert table.count() == 3
+    assert reader.prune("t", keep=1) == []  # it has written none of them
+    assert len(writer.prune("t", keep=1)) == 1
+    assert reader.read("t").count() == 5

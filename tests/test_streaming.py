@@ -222,3 +222,51 @@ def test_continued_ingest_takes_only_new_messages(spark, scratch, sf0001):
     land(2, "made-up b", "made-up c")
     assert continued() == [("made-up a", 2.0, 2.0, 0), ("made-up b", 2.0, 4.0, 1), ("made-up c", None, 2.0, 1)]
     assert continued() == [("made-up a", 2.0, 2.0, 0), ("made-up b", 4.0, 4.0, 0), ("made-up c", 2.0, 2.0, 0)]
+
+
+def land_events(spark, folder, offset, *keys):
+    """Append made-up messages, one for each key, to a topic folder."""
+    value = '{"msisdn":"%s","week_number":1,"revenue_usd":2,"timestamp":"2024-01-08 10:00:00"}'
+    rows = [(0, offset + i, dt.datetime(2024, 1, 8), value % key) for i, key in enumerate(keys)]
+    spark.createDataFrame(rows, schemas.REVENUE_MESSAGES).write.mode("append").parquet(folder)
+
+
+def test_each_run_knows_the_subscribers_of_its_day(spark, scratch):
+    person = ("Male", 1980, "ACTIVE", "Prepaid", "Tier_1")
+    handset = ("t1", "BRAND", "M1", "OS", "Vendor")
+
+    def ingest_with(*known):
+        crm = spark.createDataFrame([(key, *person) for key in known], schemas.CRM)
+        device = spark.createDataFrame([(key, *handset) for key in known], schemas.DEVICE)
+        run = IngestRun(spark, f"{scratch}/run")
+        run.stream(staging.message_stream(spark, f"{scratch}/topic"), crm, device)
+        return sorted(((r.msisdn, r.gender, r.brand_name, r.revenue_usd) for r in run.staged().collect()), key=str)
+
+    land_events(spark, f"{scratch}/topic", 0, "old", "new")
+    assert ingest_with("old") == [("new", None, None, 2.0), ("old", "Male", "BRAND", 2.0)]
+    land_events(spark, f"{scratch}/topic", 2, "new")
+    assert ingest_with("old", "new") == [("new", "Male", "BRAND", 2.0), ("new", None, None, 2.0), ("old", "Male", "BRAND", 2.0)]
+
+
+def test_tidying_keeps_rows_and_few_files(spark, scratch):
+    crm, device = spark.createDataFrame([], schemas.CRM), spark.createDataFrame([], schemas.DEVICE)
+    run = IngestRun(spark, f"{scratch}/run")
+    for day in range(4):
+        land_events(spark, f"{scratch}/topic", day, f"k{day}")
+        run.stream(staging.message_stream(spark, f"{scratch}/topic"), crm, device)
+        run.consolidate()
+        run.tidy(versions=1)
+        assert not [name for name in os.listdir(run.staging) if name.startswith("batch_id")]
+        assert len([v for v in os.listdir(f"{run.root}/tables/merged_staging") if v.startswith("v")]) == 1
+        assert len([v for v in os.listdir(f"{run.root}/tables/consolidated_revenue") if v.startswith("v")]) == 1
+    everyone = [f"k{day}" for day in range(4)]
+    assert sorted(r.msisdn for r in run.staged().collect()) == everyone
+    # A micro-batch that is written again after merging adds nothing.
+    rows = run.staged()
+    last = run._staged_batches().agg(F.max("batch_id")).first()[0]
+    staging._write_batch(run.staging)(rows, last)
+    later = IngestRun(spark, run.root)
+    assert sorted(r.msisdn for r in later.staged().collect()) == everyone
+    land_events(spark, f"{scratch}/topic", 9, "k9")
+    later.stream(staging.message_stream(spark, f"{scratch}/topic"), crm, device)
+    assert sorted(r.msisdn for r in later.consolidate().collect()) == [*everyone, "k9"]
