@@ -50,7 +50,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as deduplicated WARC files and report each page's record as read back."""
     path = fresh_folder(spark, "archives")
-    warc.write_archives(warc.mark_revisits(warc.captured_pages(table(spark, data_dir, "pages"))), path)
+    captured = warc.captured_pages(table(spark, data_dir, "pages"))
+    warc.write_archives(captured, warc.mark_revisits(captured), path)
     records = warc.resolve_revisits(warc.read_archives(spark, path).drop("payload"), columns=("payload_bytes",))
     return records.select(
         warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_number("refers_to").alias("refers_to")

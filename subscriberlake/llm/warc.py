@@ -8,6 +8,8 @@ import re
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from .support import stored
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_BYTES = 32 << 20
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -33,24 +35,31 @@ def page_number(record_id: str) -> Column:
 
 
 def mark_revisits(records: DataFrame, least_bytes: int = 100) -> DataFrame:
-    """Adds ``payload_digest``, ``payload_bytes``, ``record_type`` and ``refers_to`` to records with ``number`` and ``payload``.
+    """Headers of records with ``number``, ``record_id`` and ``payload``: ``number``, ``payload_digest``, ``payload_bytes``, ``record_type``, ``refers_to``.
 
     Of the records with equal payloads of at least ``least_bytes``, the one
     with the smallest number is the response; the others are revisits that refer to
-    it.  Only headers are grouped, by digest, and counting combines on the map
-    side, so a payload that fills much of a crawl does not meet in one task.
+    it.  Only headers are shuffled, by digest; payloads stay where they are.
     """
-    known = records.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("long")})
-    repeated = (
+    known = stored(
+        records.select("number", "record_id", F.sha2("payload", 256).alias("payload_digest"), F.length("payload").cast("long").alias("payload_bytes")), "headers"
+    )
+    # Stored before the join, so that Spark can split a digest that very many records share.
+    repeated = stored(
         known.where(F.col("payload_bytes") >= least_bytes)
         .groupBy("payload_digest")
         .agg(F.min("number").alias("first"), F.min_by("record_id", "number").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .drop("copies")
+        .drop("copies"),
+        "repeated-payloads",
     )
     later = F.coalesce(F.col("number") > F.col("first"), F.lit(False))
     return known.join(repeated, "payload_digest", "left").select(
-        *known.columns, F.when(later, "revisit").otherwise("response").alias("record_type"), F.when(later, F.col("original")).alias("refers_to")
+        "number",
+        "payload_digest",
+        "payload_bytes",
+        F.when(later, "revisit").otherwise("response").alias("record_type"),
+        F.when(later, F.col("original")).alias("refers_to"),
     )
 
 
@@ -62,12 +71,15 @@ def _bracketed(value: Column) -> Column:
     return F.concat(F.lit("<"), value, F.lit(">"))
 
 
-def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
-    """Write marked records as gzipped WARC 1.1 files of about ``file_bytes`` payload each under ``path``.
+def write_archives(records: DataFrame, headers: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write records with the headers from ``mark_revisits`` as gzipped WARC 1.1 files of about ``file_bytes`` payload each under ``path``.
 
-    Each record gets fresh headers.  A revisit has an empty block and names
-    the response it repeats.
+    Each record gets fresh headers.  A revisit has an empty block and names the
+    response it repeats.  Every payload moves once, to the task that writes its file.
     """
+    headers = stored(headers, "marked-headers")
+    total = headers.agg(F.sum("payload_bytes") + 600 * F.count("*")).first()[0] or 0
+    placed = records.repartition(max(1, -(-total // file_bytes)), "number").join(headers.hint("shuffle_hash"), "number")
     revisit = F.col("record_type") == "revisit"
     http = F.concat(F.lit(HTTP_HEAD), F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
     block = F.when(revisit, F.lit("")).otherwise(F.concat(http, F.col("payload").cast("string")))
@@ -83,11 +95,8 @@ def write_archives(records: DataFrame, path: str, file_bytes: int = FILE_BYTES)
         _header("Content-Length", F.octet_length("block").cast("string")),
         F.lit("\r\n"),
     )
-    total = records.agg(F.sum(F.when(revisit, 0).otherwise(F.col("payload_bytes")) + 600)).first()[0] or 0
     # The text writer ends every row with the separator that ends a WARC record.
-    records.withColumn("block", block).select(F.concat(head, "block").alias("value")).repartition(max(1, -(-total // file_bytes))).write.option(
-        "lineSep", "\r\n\r\n"
-    ).option("compression", "gzip").text(path)
+    placed.withColumn("block", block).select(F.concat(head, "block").alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 HEADER = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")

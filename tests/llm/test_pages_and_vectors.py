@@ -12,7 +12,8 @@ def test_archive_round_trip(spark, scratch):
     pages = {5: long, 3: long, 9: long, 1: "short", 2: "short", 4: None, 6: "é" * 200}
     rows = [(i, None if i == 1 else "http://e.org/a b\r\nX: y", h, "extra") for i, h in pages.items()]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, payload_digest string")
-    warc.write_archives(warc.mark_revisits(warc.captured_pages(df)), f"{scratch}/w")
+    captured = warc.captured_pages(df)
+    warc.write_archives(captured, warc.mark_revisits(captured), f"{scratch}/w")
     got = {int(r["record_id"][9:]): r for r in warc.resolve_revisits(warc.read_archives(spark, f"{scratch}/w")).collect()}
     assert set(got) == set(pages)
     for i, html in pages.items():
@@ -20,7 +21,8 @@ def test_archive_round_trip(spark, scratch):
         assert bytes(got[i]["payload"]) == body and got[i]["payload_bytes"] == len(body)
         assert got[i]["payload_digest"] == hashlib.sha256(body).hexdigest()
         assert got[i]["refers_to"] == ("urn:page:3" if i in (5, 9) else None)
-    warc.write_archives(warc.mark_revisits(warc.captured_pages(df.limit(0))), f"{scratch}/none")
+    nothing = captured.limit(0)
+    warc.write_archives(nothing, warc.mark_revisits(nothing), f"{scratch}/none")
     assert warc.read_archives(spark, f"{scratch}/none").count() == 0
 
 
