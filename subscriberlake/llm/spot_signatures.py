@@ -31,8 +31,8 @@ CHAIN_WORDS = 2
 # A chain is written as this many hexadecimal digits.
 DIGITS = 12
 # Text handled in one step, and tokens remembered at a time; both bound a task's memory.
-BLOCK_BYTES = 1 << 22
-MOST_TOKENS = 1 << 20
+BLOCK_BYTES = 1 << 21
+MOST_TOKENS = 1 << 18
 
 
 class TokenNumbers(dict):
