@@ -14,6 +14,8 @@ from .support import stored, texts
 
 # How byte-level vocabularies of this kind split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern matcher runs out of memory on very long white space, so such texts take a slower way.
+LONG_SPACE = re.compile(r"\s{10000}")
 # Pieces packed together by one task.
 GROUP_PIECES = 100_000
 
@@ -24,6 +26,7 @@ class TextTokenizer:
     def __init__(self, vocabulary: str):
         import tiktoken
 
+        self.vocabulary, self.slow = vocabulary, None
         spec = json.loads(vocabulary)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
@@ -33,9 +36,17 @@ class TextTokenizer:
 
     def ids(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; a special token's text becomes that token."""
+        if len(text) >= 10_000 and LONG_SPACE.search(text):
+            return self._slow_ids(text)
         parts = self.specials.split(text) if self.specials else [text]
         return b"".join(self.special[p].to_bytes(4, "little") if p in self.special else self.encoding.encode_to_numpy(p).astype("<u4").tobytes() for p in parts)
 
+    def _slow_ids(self, text: str) -> bytes:
+        from tokenizers import Tokenizer
+
+        self.slow = self.slow or Tokenizer.from_str(self.vocabulary)
+        return np.array(self.slow.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], weights: tuple[float, float, float], rule: str) -> tuple[np.ndarray, np.ndarray]:
     """Sequence and offset of each piece.
@@ -126,15 +137,16 @@ def pack(
     tokens: int,
     documents: int | None = None,
     attention: int | None = None,
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0),
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0),
     rule: str = "norm",
     group_pieces: int = GROUP_PIECES,
 ) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     A sequence holds at most ``tokens`` tokens, ``documents`` pieces and an
-    attention cost (sum of squared lengths) of ``attention``; None sets no own
-    limit.  Pieces are dealt at random into groups of about ``group_pieces``, which are
+    attention cost (sum of squared lengths) of ``attention``; None sets the limit
+    that ``tokens`` implies.  What is left of all three decides where a piece
+    goes, each by its weight.  Pieces are dealt at random into groups of about ``group_pieces``, which are
     packed side by side; each group leaves at most a few sequences part empty.
     """
     capacity = (tokens, documents or tokens, attention or tokens * tokens)

@@ -142,7 +142,8 @@ def test_encoding_equals_the_tokenizer_library(spark, texts, empty):
 def test_packing_keeps_every_token(spark, texts, empty):
     from tokenizers import Tokenizer
 
-    plain = [t or "" for t in texts.values()] + ["a <|endoftext|> b", "  x\n\n y "]
+    blanks = ["a" + " " * 2_000_000 + "b <|endoftext|> c", "\n" * 1_000_000 + "x"]
+    plain = [t or "" for t in texts.values()] + ["a <|endoftext|> b", "  x\n\n y ", *blanks]
     words = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_str(words)
     df = spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string")
@@ -160,6 +161,13 @@ def test_packing_keeps_every_token(spark, texts, empty):
     assert packing.pack(packing.token_pieces(empty, words, 256, end_id=0), 256).count() == 0
 
 
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_best_fit_needs_few_sequences(rule):
+    lengths = np.minimum(np.random.default_rng(4).lognormal(5, 1.2, 20_000).astype(int) + 1, 2048)
+    sequence, _ = packing.best_fit(lengths, (2048, 2048, 2048**2), (1.0, 1.0, 1.0), rule)
+    assert len(np.unique(sequence)) <= -(-lengths.sum() // 2048) + 2
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_best_fit_respects_every_capacity(rule):
     lengths = np.random.default_rng(3).integers(1, 70, 3000)
