@@ -72,6 +72,16 @@ def reporting_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return result["enriched_data"]
 
 
+def reports_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly refresh over the raw tables of ``data_dir``, then all 28 reports computed together and stored as one table."""
+    from ..operators import snapshot
+
+    store = TableStore.in_work_dir(spark, "reporting")
+    raw = [read(spark, data_dir) for read in (tables.crm_records, tables.device_records, tables.weekly_revenue)]
+    facts = refresh(spark, *raw, store, inputs.DATASET_AS_OF, register_views=False)["enriched_facts"]
+    return snapshot.reports_snapshot(facts, store, inputs.DATASET_AS_OF)
+
+
 def report(spark: SparkSession, data_dir: str, name: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """One report view computed from the raw tables of ``data_dir``."""
     handsets, crm_attributes = reports.NEEDS[name]
