@@ -44,7 +44,9 @@ def _parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     value = F.col("value").cast("string")
     # The JSON reader would turn any key into text and stop at the end of the first object.
     text_key = F.schema_of_variant(F.try_variant_get(_listed(value), "$[0].msisdn", "variant")) == "STRING"
-    parsed = messages.select(*keep, F.when(_is_one_value(value) & text_key, parse_value(value)).alias("m"))
+    event = F.when(text_key & _enclosed(value).isNotNull(), parse_value(value))
+    # Exploding one event keeps the optimiser from repeating the parsing for every field and filter.
+    parsed = messages.select(*keep, F.explode(F.array(event)).alias("m"))
     revenue_text = F.col("m.revenue_usd")
     events = parsed.select(
         *keep,
@@ -63,9 +65,13 @@ def _listed(value: F.Column) -> F.Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
 
 
+def _enclosed(value: F.Column) -> F.Column:
+    return F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}")))
+
+
 def _is_one_value(value: F.Column) -> F.Column:
     """Whether the text is one JSON value; text after its end breaks at least one of two enclosures."""
-    return _listed(value).isNotNull() & F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNotNull()
+    return _listed(value).isNotNull() & _enclosed(value).isNotNull()
 
 
 def decode_events(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition", "msg_offset")) -> DataFrame:
