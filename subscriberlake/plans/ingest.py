@@ -26,7 +26,7 @@ from ..session import work_dir
 from ..sources import files, tables, topic
 from ..sources.store import TableStore, new_version_id, remove
 from ..streaming import consolidate as consolidation
-from ..streaming import decode, staging
+from ..streaming import decode, live, staging
 from . import inputs
 
 
@@ -141,6 +141,13 @@ def revenue_stream_staging(spark: SparkSession, data_dir: str, run_folder: str |
     return run.staged()
 
 
+def live_weekly_revenue(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
+    """Stream the revenue topic into weekly totals that count every charge once; an earlier ``run_folder`` continues its totals."""
+    folder = run_folder or f"{work_dir(spark)}/live/{new_version_id()}"
+    live.run_live_revenue(staging.message_stream(spark, data_dir, "revenue_messages.parquet"), folder)
+    return live.read_live_revenue(spark, folder)
+
+
 def weekly_revenue_ingest(spark: SparkSession, data_dir: str, run_folder: str | None = None) -> DataFrame:
     """Topic -> staging -> consolidated table, end to end; returns the consolidated table.
 
