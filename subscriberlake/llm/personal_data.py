@@ -25,9 +25,14 @@ ADDRESS = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Looser forms: a mail address spelled out, and telephone numbers without a country code.
+# Looser forms: a mail address spelled out or with blanks around the at sign, telephone numbers without a
+# country code, and single numbers of a longer row of digits, which the fixed rules take as one and refuse.
 SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?[\[(]dot[\])] ?)[A-Za-z0-9-]{1,63}){1,4}", re.ASCII)
 LOCAL_PHONE = re.compile(r"(?<![0-9+.(-])(?<!\+[0-9] )(?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9]|[.-][0-9])")
+SPACED_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}(?: @ ?|@ )[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,4}")
+TRUNK_PHONE = re.compile(r"(?<![\w.+-])0[1-9][0-9]{8,9}(?![\w-]|\.[0-9])")
+ROW_PHONE = re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,5}\)|[0-9]{2,5})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])")
+ROW_CARD = re.compile(r"(?<![\w.+-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w-]|\.[0-9])")
 
 # Words that announce a kind of personal data in English, French, German and Spanish.
 CUES = {
@@ -83,8 +88,17 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of candidates that the fixed rules miss."""
-    found = [(0, *m.span()) for m in SPELLED_EMAIL.finditer(text)] if "at)" in text or "at]" in text else []
-    return found + [(3, *m.span()) for m in LOCAL_PHONE.finditer(text)]
+    patterns = [(2, ROW_CARD), (3, LOCAL_PHONE), (3, TRUNK_PHONE)]
+    if "at)" in text or "at]" in text:
+        patterns.append((0, SPELLED_EMAIL))
+    if " @" in text or "@ " in text:
+        patterns.append((0, SPACED_EMAIL))
+    if "+" in text:
+        patterns.insert(0, (3, ROW_PHONE))
+    found: list[tuple[int, int, int]] = []
+    for kind, pattern in patterns:
+        found += apart([(kind, *m.span()) for m in pattern.finditer(text)], found)
+    return found
 
 
 def apart(candidates: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -107,24 +121,33 @@ def votes(text: str, kind: int, start: int, end: int) -> str:
     elif name == "phone":
         shape = "+" if span[0] == "+" or "(" in span else "0" if 9 <= digits <= 11 else "-"
         known = "+" if span[0] == "+" and span[1:].startswith(CALLING_CODES) else "0"
+    elif name == "card":
+        shape = "+" if passes_luhn("".join(filter(str.isdigit, span))) else "-"
+        known = "0"
     else:
         shape = "+"
         known = "0"
     cues = {w.lower() for w in WORD.findall(text[max(0, start - 40) : start])[-4:]}
     context = "+" if cues.intersection(CUES[name]) else "-" if any(cues.intersection(c) for k, c in CUES.items() if k != name) else "0"
-    around = text[max(0, start - 2) : start] + text[end : end + 2]
+    # A number complete in itself may stand beside others; a part of one may not.
+    reach = 1 if name == "card" or span[0] == "+" else 2
+    around = text[max(0, start - reach) : start] + text[end : end + reach]
     number = "-" if name != "email" and any(c in "0123456789=/_#$%" for c in around) else "0"
     return shape + known + context + number + str(kind)
 
 
-def reliabilities(ballots: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def reliabilities(ballots: np.ndarray, counts: np.ndarray, sure: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability that each ballot's spans are personal data, by expectation-maximisation.
 
-    ``ballots`` holds one row of votes (-1, 0, 1) per distinct ballot and
-    ``counts`` how many spans have it.  Labelers err independently, each at its
+    ``ballots`` holds one row of votes (-1, 0, 1) per distinct ballot,
+    ``counts`` how many spans have it, and ``sure`` how many of these the fixed
+    rules found, which are personal data in any case.  Labelers err independently, each at its
     own rates; the first guess is the balance of votes.
     """
-    truth = 1 / (1 + np.exp(-1.5 * ballots.sum(1) - 0.5))
+    def with_sure(guess):
+        return (sure + (counts - sure) * guess) / counts
+
+    truth = with_sure(1 / (1 + np.exp(-1.5 * ballots.sum(1) - 0.5)))
     for _ in range(rounds):
         weights = np.stack([counts * (1 - truth), counts * truth])
         score = np.log(weights.sum(1) + 1)[:, None].repeat(len(ballots), 1)
@@ -133,7 +156,7 @@ def reliabilities(ballots: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
             prior = np.array([[2, 2, 1], [1, 2, 2]])  # a vote speaks for its own side unless the data say otherwise
             rates = weights @ cast + prior
             score += np.log(rates / rates.sum(1, keepdims=True)) @ cast.T
-        truth = 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
+        truth = with_sure(1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50))))
     return truth
 
 
@@ -176,12 +199,13 @@ def personal_data(docs: DataFrame, least: float = 0.9, id_col: str = "doc_id", t
     item = "array<struct<kind: int, start: int, end: int, votes: string>>"
     found = stored(texts(docs, id_col, text_col).mapInArrow(find, f"doc_id long, base {item}, loose {item}"), "personal-data")
     # At most 3^4 ballots for each kind reach the driver.
-    tally = found.select(F.explode(F.concat("base", "loose")).alias("c")).groupBy("c.votes").agg(F.count("*").alias("n")).toPandas()
+    spans = found.select(F.size("base").alias("sure"), F.posexplode(F.concat("base", "loose")).alias("at", "c"))
+    tally = spans.groupBy("c.votes").agg(F.count("*").alias("n"), F.count_if(F.col("at") < F.col("sure")).alias("sure")).toPandas()
     accepted = []
     if len(tally):
         ballots = np.array([[{"+": 1, "-": -1, "0": 0}[v] for v in x[:-1]] for x in tally["votes"]])
         kinds, counts = tally["votes"].str[-1].astype(int).to_numpy(), tally["n"].to_numpy(float)
-        chance = span_classifier(ballots, kinds, counts, reliabilities(ballots, counts))
+        chance = span_classifier(ballots, kinds, counts, reliabilities(ballots, counts, tally["sure"].to_numpy(float)))
         accepted = tally["votes"][chance >= least].tolist()
 
     def bare(c: Column) -> Column:

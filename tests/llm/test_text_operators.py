@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -120,6 +121,39 @@ def test_personal_data(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_fixed_rules_equal_their_patterns():
+    pick = random.Random(11)
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
+
+    def valid(kind, span):
+        digits = [int(d) for d in span if d.isdigit()]
+        if kind == 1:
+            return all(int(part) <= 255 for part in span.split("."))
+        if kind == 2:
+            doubled = [d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+            return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == 0 or 9 <= len(digits) <= 15
+
+    for _ in range(4000):
+        text = "".join(pick.choices("a@.+ -(0123456789é", [2, 2, 4, 1, 2, 2, 1, 3, 3, 3, 3, 2, 2, 2, 2, 2, 2, 1], k=pick.randint(0, 80)))
+        expected = [(k, *m.span()) for k, pattern in enumerate(patterns) for m in re.finditer(pattern, text) if valid(k, m[0])]
+        assert personal_data.base_spans(text) == expected
+
+
+def test_votes_accept_and_refuse_candidates(spark):
+    # Invented addresses and numbers.
+    plain = [f"write to a{i}@mail.example.org or call +49 (30) 1234-56{i:02} with {('card', 'number')[i % 2]} 4111 1111 1111 1111 now" for i in range(60)]
+    refused = [f"order {4111111111111112 + 10 * i} came" for i in range(40)]
+    mixed = ["cards 4111111111111111 5500005555555559", "call +1 (826) 555-4081 190.137.2.9 now", "mail jane @ mail.example.org today", "mail jane [at] mail.example.org today"]
+    texts = plain + refused + mixed
+    found = {r["doc_id"]: r for r in personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    added = {i: [texts[i][s["start"] : s["end"]] for s in r["spans"] if s not in r["base"]] for i, r in found.items()}
+    assert [added[len(plain) + len(refused) + i] for i in range(4)] == [
+        ["4111111111111111", "5500005555555559"], ["+1 (826) 555-4081"], ["jane @ mail.example.org"], ["jane [at] mail.example.org"]
+    ]
+    assert not any(added[i] for i in range(len(plain) + len(refused)))
+
+
 def vocabulary(name):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as source:
         return source.read()
