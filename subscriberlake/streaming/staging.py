@@ -26,9 +26,10 @@ DEVICE_ATTRIBUTES = ["imei_tac", "brand_name", "model_name", "os_name", "os_vend
 def message_stream(spark: SparkSession, folder: str, file_pattern: str | None = None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """The revenue topic as a stream, from the earliest message.
 
-    Reads message files from ``folder`` (optionally only names matching
-    ``file_pattern``).  With ``fmt="kafka"`` and broker options, the same
-    columns come from the broker instead; with ``fmt="text"`` the folder is
+    Reads message files from ``folder``, or with ``file_pattern`` only from the
+    entries whose names match it; an entry is a file, or a table that Spark has
+    written as a folder of files.  With ``fmt="kafka"`` and broker options, the
+    same columns come from the broker instead; with ``fmt="text"`` the folder is
     a text outbox and only ``value`` is read.
     """
     limit = {"maxOffsetsPerTrigger": 20_000_000} if fmt == "kafka" else {"maxFilesPerTrigger": 500}  # bounds a micro-batch
@@ -44,9 +45,8 @@ def message_stream(spark: SparkSession, folder: str, file_pattern: str | None =
             F.col("value").cast("string").alias("value"),
         )
     reader = reader.schema(REVENUE_MESSAGES)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.load(folder)
+    # In braces a plain name is a pattern too; as a plain path, the stream would take a folder only.
+    return reader.load(f"{folder.rstrip('/')}/{{{file_pattern}}}" if file_pattern else folder)
 
 
 def enrich_events(events: DataFrame, clean_crm: DataFrame, clean_device: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import math
 import os
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -270,3 +271,20 @@ def test_tidying_keeps_rows_and_few_files(spark, scratch):
     land_events(spark, f"{scratch}/topic", 9, "k9")
     later.stream(staging.message_stream(spark, f"{scratch}/topic"), crm, device)
     assert sorted(r.msisdn for r in later.consolidate().collect()) == [*everyone, "k9"]
+
+
+@pytest.fixture(scope="module")
+def folder_topic(spark, sf0001):
+    """The small tables with the topic stored as a folder of three files."""
+    folder = tempfile.mkdtemp(prefix="subscriberlake-topic-")
+    for name in ("crm_records", "device_records"):
+        os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+    tables.revenue_messages(spark, sf0001).repartition(3).write.parquet(f"{folder}/revenue_messages.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", ["revenue_stream_staging"])
+def test_topic_may_be_a_folder_of_files(spark, sf0001, folder_topic, job):
+    found, expected = (getattr(ingest, job)(spark, folder).collect() for folder in (folder_topic, sf0001))
+    assert expected
+    assert_same_rows([tuple(r) for r in found], [tuple(r) for r in expected], job)
