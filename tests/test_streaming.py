@@ -283,7 +283,7 @@ def folder_topic(spark, sf0001):
     return folder
 
 
-@pytest.mark.parametrize("job", ["revenue_stream_staging", "archive_expired_weeks", "archive_old_weeks", "consolidate_staging", "live_weekly_revenue", "rejected_revenue_messages"])
+@pytest.mark.parametrize("job", ["revenue_stream_staging", "archive_expired_weeks", "archive_old_weeks", "consolidate_staging", "live_weekly_revenue", "rejected_revenue_messages", "weekly_revenue_ingest"])
 def test_topic_may_be_a_folder_of_files(spark, sf0001, folder_topic, job):
     found, expected = (getattr(ingest, job)(spark, folder).collect() for folder in (folder_topic, sf0001))
     assert expected
