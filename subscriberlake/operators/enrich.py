@@ -9,7 +9,8 @@ a huge number of revenue rows (machine-to-machine lines) shrinks to one row
 per week before any shuffle or join.  Each fact row stands for ``rows``
 enriched rows whose revenue adds up to ``revenue_sum`` (exact decimal) with
 extremes ``revenue_max`` / ``revenue_min``.  All report builders read facts;
-``facts_from_rows`` turns a stored enriched table into facts as well.
+``subscriber_facts`` makes those of the weekly refresh, and ``facts_from_rows``
+turns a stored enriched table into facts as well.
 """
 
 from __future__ import annotations
@@ -66,6 +67,15 @@ def subscriber_weeks(revenue: DataFrame, weekly: bool = True) -> DataFrame:
     return agg.select("msisdn", F.lit(None).cast("int").alias("week_number"), "rows", "revenue_sum", "revenue_max", "revenue_min")
 
 
+def subscriber_facts(revenue: DataFrame, handsets: DataFrame) -> DataFrame:
+    """``enriched_rows(revenue, handsets)`` as facts, one for each subscriber, week and handset row.
+
+    Revenue is summed per subscriber and week before the join, so the wide rows never move.
+    """
+    facts = subscriber_weeks(revenue).join(handsets, "msisdn", "left").withColumn("device_count", F.lit(None).cast("long"))
+    return facts.select("msisdn", "week_number", *DEVICE_ATTRIBUTES, *CRM_ATTRIBUTES, *FACT_MEASURES)
+
+
 def device_profile(clean_device: DataFrame) -> DataFrame:
     """Cleaned handset rows with ``device_count``, the number of handset rows of the subscriber."""
     device = clean_device.select("msisdn", *DEVICE_ATTRIBUTES)

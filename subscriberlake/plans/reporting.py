@@ -2,7 +2,7 @@
 
 ``reporting_refresh`` is the weekly job.  It writes the cleaned CRM and
 device tables, their join, the enriched revenue table and its summary at
-(subscriber, week, handset) grain (both partitioned by week) as new table
+(subscriber, week, handset) grain (both ordered by subscriber in each file) as new table
 versions, registers the report views over the summary, stores the results of
 the declared data tests and returns the enriched table.
 
@@ -38,10 +38,13 @@ def refresh(
     clean_device = store.replace("clean_device_data", impute.clean_device_data(device))
     crm_device = store.replace("crm_device_data", enrich.crm_device_data(clean_crm, clean_device))
     handsets = store.replace("subscriber_handsets", enrich.subscriber_handsets(clean_device, clean_crm))
-    enriched = store.replace("enriched_data", enrich.enriched_rows(revenue, handsets), ["week_number"])
+    # Both tables stay as a merge join leaves them, a subscriber's rows together: that
+    # stores small, and saves the reports most of their shuffles.
+    handsets = handsets.hint("merge")
+    enriched = store.replace("enriched_data", enrich.enriched_rows(revenue, handsets))
     # The views read an exact summary of the enriched table: one row per
     # (subscriber, week, handset) with row counts and exact revenue sums.
-    facts = store.replace("enriched_facts", enrich.facts_from_rows(enriched), ["week_number"])
+    facts = store.replace("enriched_facts", enrich.subscriber_facts(revenue, handsets))
     if register_views:
         enriched.createOrReplaceTempView("enriched_data")
         facts.createOrReplaceTempView("enriched_facts")

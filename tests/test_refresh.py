@@ -1,5 +1,7 @@
 """The weekly refresh: written tables, registered views and reruns."""
 
+from pyspark.sql import functions as F
+
 from subscriberlake.plans import reporting
 from subscriberlake.sources import tables
 from subscriberlake.sources.store import TableStore
@@ -27,3 +29,12 @@ def test_rerun_gives_the_same_rows(spark, sf001, scratch):
     second = reporting.refresh(spark, crm, device, revenue, store, register_views=False)["clean_crm_data"].collect()
     assert_same_rows([tuple(r) for r in first], [tuple(r) for r in second], "rerun")
     assert store.read("clean_crm_data").count() == len(first)
+
+
+def test_a_subscriber_stays_in_one_file(spark, sf0001, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    raw = [tables.read_table(spark, sf0001, n) for n in ("crm_records", "device_records", "weekly_revenue")]
+    result = reporting.refresh(spark, *raw, store, register_views=False)
+    for name in ("enriched_data", "enriched_facts"):
+        files = result[name].where("msisdn IS NOT NULL").select("msisdn", F.input_file_name().alias("file")).distinct()
+        assert files.groupBy("msisdn").count().agg(F.max("count")).first()[0] == 1, name
