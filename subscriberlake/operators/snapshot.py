@@ -76,30 +76,48 @@ def _revenue_reports(facts: DataFrame) -> DataFrame:
     return by_week.union(_lines(overall, (F.lit(True), report, None, None, F.col("item"), measure, round4(F.col("total")))))
 
 
-def _subscriber_values(facts: DataFrame) -> DataFrame:
-    """Per subscriber and value of each dimension: the weeks with revenue, and the rows behind it.
+def _valued(facts: DataFrame) -> DataFrame:
+    """The facts of known subscribers, once for each dimension, with the fact's ``item`` there.
 
     Dimension 'customers' has one value; 'devices' has the subscriber's handsets.
     """
     values = {"customers": F.lit(None).cast("string"), "devices": F.col("imei_tac"), **{name: F.col(column) for name, column in CUSTOMERS.items()}}
     each = F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("item")) for name, value in values.items()])
-    rows = facts.where(F.col("msisdn").isNotNull())
-    return (
-        rows.select("msisdn", F.struct("week_number").alias("week"), "rows", "system_status", "age_range", F.inline(each))
-        .groupBy("msisdn", "system_status", "age_range", "dimension", "item")
-        .agg(F.collect_set("week").alias("weeks"), F.sum("rows").alias("rows"))
+    return facts.where(F.col("msisdn").isNotNull()).select("msisdn", "week_number", "rows", "system_status", "age_range", F.inline(each))
+
+
+SUBSCRIBER_VALUE = ["msisdn", "system_status", "age_range", "dimension", "item"]
+
+
+def _subscriber_values(facts: DataFrame) -> DataFrame:
+    """Per subscriber and value of each dimension: the weeks with revenue, and the rows behind it.
+
+    Bit n of ``weeks`` stands for week n, from 0 to 63; ``no_week`` tells of revenue
+    without a week.  Numbers of fixed width keep the aggregate small and unsorted.
+    """
+    bit = F.when(F.col("week_number").between(0, 63), F.expr("shiftleft(1L, week_number)"))
+    return _valued(facts).groupBy(*SUBSCRIBER_VALUE).agg(
+        F.coalesce(F.bit_or(bit), F.lit(0).cast("long")).alias("weeks"), F.bool_or(F.col("week_number").isNull()).alias("no_week"), F.sum("rows").alias("rows")
     )
 
 
-def _customer_reports(values: DataFrame, weeks: DataFrame) -> DataFrame:
+def _customer_reports(values: DataFrame, facts: DataFrame, weeks: DataFrame) -> DataFrame:
     """Distinct subscribers and handsets; ``weeks`` has every week with revenue, which totals also list when no subscriber is known."""
-    def span_of(weekly: bool, week: Column) -> Column:
-        return F.struct(F.lit(weekly).alias("weekly"), week.cast("int").alias("week_number"))
+    known = F.expr("filter(sequence(0, 63), w -> getbit(weeks, w) = 1)")
+    unknown = F.array(F.lit(None).cast("int"))
+
+    def spans(weekly: bool, numbers: Column) -> Column:
+        return F.transform(numbers, lambda w: F.struct(F.lit(weekly).alias("weekly"), w.alias("week_number")))
 
-    spans = F.concat(F.transform("weeks", lambda w: span_of(True, w.week_number)), F.array(span_of(False, F.lit(None))))
+    spanned = F.concat(spans(True, F.when(F.col("no_week"), F.concat(known, unknown)).otherwise(known)), spans(False, unknown))
+    # Weeks that have no bit are odd numbers in the data, and rare.
+    others = _valued(facts.where(~F.col("week_number").between(0, 63))).select(*SUBSCRIBER_VALUE, "week_number").distinct()
+    present = values.select("dimension", "item", "system_status", F.inline(spanned)).union(
+        others.select("dimension", "item", "system_status", F.lit(True).alias("weekly"), "week_number")
+    )
     totals = F.col("dimension").isin("customers", "devices")
-    counted = values.where((F.col("dimension") == "customers") | F.col("item").isNotNull()).select(
-        "dimension", F.when(~totals, F.col("item")).alias("item"), (F.col("system_status") == ACTIVE).alias("active"), F.inline(spans)
+    counted = present.where((F.col("dimension") == "customers") | F.col("item").isNotNull()).select(
+        "dimension", F.when(~totals, F.col("item")).alias("item"), (F.col("system_status") == ACTIVE).alias("active"), "weekly", "week_number"
     )
     empty = weeks.select("dimension", F.lit(None).cast("string").alias("item"), "weekly", "week_number", F.lit(0).alias("n"), F.lit(0).alias("active"))
     sums = (
@@ -154,4 +172,4 @@ def reports_snapshot(facts: DataFrame, store: TableStore, as_of: _dt.date | str
     present = facts.select("week_number", F.explode(F.array_compact(F.array(F.lit("customers"), has_handset))).alias("dimension")).distinct()
     totals = facts.sparkSession.createDataFrame([("customers", False, None), ("devices", False, None)], "dimension string, weekly boolean, week_number int")
     weeks = present.select("dimension", F.lit(True).alias("weekly"), "week_number").union(totals)
-    return store.replace("reports_snapshot", _revenue_reports(facts).union(_customer_reports(values, weeks)).union(_band_reports(values)))
+    return store.replace("reports_snapshot", _revenue_reports(facts).union(_customer_reports(values, facts, weeks)).union(_band_reports(values)))

@@ -19,7 +19,8 @@ def test_snapshot_equals_the_single_reports(spark, scratch):
     store = TableStore(spark, f"{scratch}/tables")
     raw = [read(spark, data_dir) for read in (tables.crm_records, tables.device_records, tables.weekly_revenue)]
     facts = reporting.refresh(spark, *raw, store, inputs.DATASET_AS_OF, register_views=False)["enriched_facts"]
-    for rows in (facts, facts.where("system_status = 'IDLE' AND imei_tac IS NULL"), facts.where(F.col("msisdn").isNull()), facts.limit(0)):
+    odd_weeks = facts.withColumn("week_number", F.when(F.col("week_number") % 3 > 0, F.col("week_number") * 7 - 70))
+    for rows in (facts, odd_weeks, facts.where("system_status = 'IDLE' AND imei_tac IS NULL"), facts.where(F.col("msisdn").isNull()), facts.limit(0)):
         got = [tuple(r) for r in snapshot.reports_snapshot(rows, store, inputs.DATASET_AS_OF).collect()]
         expected = []
         for name in reports.REPORT_VIEW_NAMES:
