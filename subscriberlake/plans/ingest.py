@@ -17,6 +17,7 @@ the session's shared working folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -30,6 +31,15 @@ from ..streaming import decode, live, staging
 from . import inputs
 
 
+# Rows of one file of merged staging rows, and of a part that takes no more.
+FILE_ROWS = 1_000_000
+FULL_PART = 1_000_000
+
+
+def _part_name(number: int) -> str:
+    return f"merged_staging_{number}" if number else "merged_staging"
+
+
 class IngestRun:
     """The folders of one ingestion run: static tables, staging, checkpoint, consolidated table, archive."""
 
@@ -57,19 +67,31 @@ class IngestRun:
         return clean_crm, clean_device
 
     def stream(self, messages: DataFrame, crm: DataFrame, device: DataFrame) -> None:
-        clean_crm, clean_device = self.static_tables(crm, device)
+        self.stage(messages, *self.static_tables(crm, device))
+
+    def stage(self, messages: DataFrame, clean_crm: DataFrame, clean_device: DataFrame) -> None:
+        """Stage new messages with tables that ``static_tables`` returned, also for several runs over the same extracts."""
         self.batches += staging.run_staging(messages, clean_crm, clean_device, self.staging, self.checkpoint)
 
-    def _staged_batches(self) -> DataFrame:
-        """Staged rows with their ``batch_id``: the merged ones, and those of later micro-batches.
+    def _merged_parts(self) -> dict[str, DataFrame]:
+        """The stored parts of the merged staging rows by table name, oldest first; each holds micro-batches of its own."""
+        parts: dict[str, DataFrame] = {}
+        while version := self.store.current_version(name := _part_name(len(parts))):
+            parts[name] = self.store.read_version(name, version)
+        return parts
+
+    def _later_batches(self, parts: dict[str, DataFrame]) -> DataFrame:
+        """Staged rows of the micro-batches after those in ``parts``; one that is repeated after it was merged is not read again."""
+        batches = staging.read_staging(self.spark, self.staging)
+        if not parts:
+            return batches
+        last = max(part.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] for part in parts.values())
+        return batches.where(F.col("batch_id") > last)
 
-        A micro-batch that is repeated after it was merged is not read again.
-        """
-        if not self.store.exists("merged_staging"):
-            return staging.read_staging(self.spark, self.staging)
-        merged = self.store.read("merged_staging")
-        last = merged.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-        return merged.unionByName(staging.read_staging(self.spark, self.staging).where(F.col("batch_id") > last))
+    def _staged_batches(self) -> DataFrame:
+        """Staged rows with their ``batch_id``: the merged ones, and those of later micro-batches."""
+        parts = self._merged_parts()
+        return reduce(DataFrame.unionByName, [*parts.values(), self._later_batches(parts)])
 
     def staged(self) -> DataFrame:
         """All staged rows so far, across micro-batches and runs."""
@@ -86,17 +108,24 @@ class IngestRun:
         return consolidation.consolidation_changes(before, self.consolidate(), self._staged_batches().where(F.col("batch_id") > seen))
 
     def tidy(self, versions: int = 2) -> None:
-        """Merge all staged rows into files of good size and drop outdated table versions; no row changes.
+        """Merge newly staged rows into files of good size and drop outdated table versions; no row changes.
 
-        Micro-batch folders and versions go only if this object wrote them.  The
-        newest ``versions`` of each table stay, and so does any that a reader
-        holds (see ``TableStore.held``).
+        They join the newest part of the merged rows until that is full, so a
+        run does not write all earlier rows again.  Micro-batch folders and
+        versions go only if this object wrote them.  The newest ``versions`` of
+        each table stay, and so does any that a reader holds (see ``TableStore.held``).
         """
-        self.store.replace("merged_staging", self._staged_batches().hint("rebalance"))
+        parts = self._merged_parts()
+        rows, newest = self._later_batches(parts), _part_name(max(len(parts) - 1, 0))
+        if parts and parts[newest].count() < FULL_PART:
+            rows = parts[newest].unionByName(rows)
+        elif parts:
+            newest = _part_name(len(parts))
+        self.store.replace(newest, rows.coalesce(1 + rows.count() // FILE_ROWS))
         for batch_id in self.batches:
             remove(self.spark, staging.batch_path(self.staging, batch_id))
         self.batches.clear()
-        self.store.prune("merged_staging", 1)
+        self.store.prune(newest, 1)
         for name in ("consolidated_revenue", "clean_crm", "clean_device"):
             self.store.prune(name, versions)
 

@@ -273,6 +273,19 @@ def test_tidying_keeps_rows_and_few_files(spark, scratch):
     assert sorted(r.msisdn for r in later.consolidate().collect()) == [*everyone, "k9"]
 
 
+def test_tidying_leaves_full_parts_as_they_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "FULL_PART", 2)
+    crm, device = spark.createDataFrame([], schemas.CRM), spark.createDataFrame([], schemas.DEVICE)
+    run, versions = IngestRun(spark, f"{scratch}/run"), []
+    for day in range(5):
+        land_events(spark, f"{scratch}/topic", day, f"k{day}")
+        run.stream(staging.message_stream(spark, f"{scratch}/topic"), crm, device)
+        run.tidy()
+        versions.append([v for v in os.listdir(f"{run.root}/tables/merged_staging") if v.startswith("v")])
+        assert sorted(r.msisdn for r in run.staged().collect()) == [f"k{n}" for n in range(day + 1)]
+    assert versions[0] != versions[1] == versions[2] == versions[3] == versions[4]
+
+
 @pytest.fixture(scope="module")
 def folder_topic(spark, sf0001):
     """The small tables with the topic stored as a folder of three files."""
