@@ -10,6 +10,8 @@ from .medians import grouped_median
 
 # With fewer charges than this, a subscriber is compared with everyone's charges of the week.
 OWN_HISTORY = 5
+# Subscribers with this many charges are few; their usual charge goes to where the charges are.
+BUSY = 100_000
 # Weeks ahead to forecast, weeks to learn from, and how much less each earlier week counts.
 HORIZON = 4
 LEARNED_WEEKS = 8
@@ -22,21 +24,24 @@ def charges(revenue: DataFrame) -> DataFrame:
 
 
 def usual_charges(revenue: DataFrame) -> DataFrame:
-    """Median charge of every subscriber with at least five charges: msisdn, own_usd."""
+    """Median charge of every subscriber with at least five charges: msisdn, own_usd, and their number (own_charges)."""
     medians = grouped_median(charges(revenue), ["msisdn"], "revenue_usd")
-    return medians.where(F.col("rows") >= OWN_HISTORY).select("msisdn", F.col("median").alias("own_usd"))
+    return medians.where(F.col("rows") >= OWN_HISTORY).select("msisdn", F.col("median").alias("own_usd"), F.col("rows").alias("own_charges"))
 
 
 def with_usual(revenue: DataFrame, usual: DataFrame) -> DataFrame:
     """All charges with ``usual_usd``: the subscriber's median, or else the median of all charges of the same week.
 
-    ``usual`` holds the result of ``usual_charges``.  Pass it as a stored table,
-    so that adaptive execution can split a subscriber with very many charges.
+    ``usual`` holds the result of ``usual_charges``; pass it as a stored table, as
+    it is read three times.  The charges of a busy subscriber are not gathered in one task.
     """
     rows = charges(revenue)
     weekly = grouped_median(rows, ["week_number"], "revenue_usd")
     weekly = size_checked(weekly.select(F.col("week_number").alias("_week"), F.col("median").alias("week_usd")))
-    found = rows.join(usual, "msisdn", "left").join(weekly, F.col("week_number").eqNullSafe(F.col("_week")), "left")
+    busy = F.broadcast(usual.where(F.col("own_charges") >= BUSY).drop("own_charges"))
+    others = usual.where(F.col("own_charges") < BUSY).drop("own_charges")
+    own = rows.join(busy, "msisdn").unionByName(rows.join(busy, "msisdn", "left_anti").join(others, "msisdn", "left"))
+    found = own.join(weekly, F.col("week_number").eqNullSafe(F.col("_week")), "left")
     return found.select(*revenue.columns, F.coalesce("own_usd", "week_usd").alias("usual_usd"))
 
 

@@ -151,3 +151,12 @@ def test_live_totals_count_a_repeated_batch_once(spark, scratch):
     assert [tuple(r) for r in live.read_live_revenue(spark, scratch).collect()] == [(3, 1, 3, 1, 2.5)]
     update(events.limit(0), 2)
     assert live.read_live_revenue(spark, scratch).count() == 1
+
+
+def test_charges_of_a_busy_subscriber_stay_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(charges, "BUSY", 6, raising=False)
+    rows = [("busy", 1, 2.0)] * 6 + [("busy", 2, 900.0)] + [("quiet", 1, 3.0)] * 5 + [("new", 1, 1.0)]
+    revenue = spark.createDataFrame(rows, "msisdn string, week_number int, revenue_usd double")
+    found = charges.with_usual(revenue, charges.usual_charges(revenue).localCheckpoint())
+    assert sorted(tuple(r) for r in found.collect()) == sorted((*r, {"busy": 2.0, "quiet": 3.0, "new": 2.0}[r[0]]) for r in rows)
+    assert "LeftAnti" in found._jdf.queryExecution().optimizedPlan().toString()
