@@ -96,6 +96,21 @@ def test_near_duplicates(docs, texts, empty, block):
         assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_copies_in_other_partitions_are_compared_once(spark, monkeypatch):
+    # Twelve invented documents in four partitions; each partition holds the same three texts.
+    text = F.concat(F.lit("one two three four five six seven eight "), F.col("id") % 3)
+    docs = spark.range(0, 12, 1, 4).select((11 - F.col("id")).alias("doc_id"), text.alias("text"))
+    compared, candidates = [], ngram_join._candidates
+
+    def counted(sets, percent):
+        compared.append(sets.where("prefix IS NOT NULL").count())
+        return candidates(sets, percent)
+
+    monkeypatch.setattr(ngram_join, "_candidates", counted)
+    assert {tuple(r) for r in ngram_join.near_duplicates(docs).collect()} == {(i, 5, i % 3) for i in range(12)}
+    assert compared == [3]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in connected_components(edges).collect()} == {0}
